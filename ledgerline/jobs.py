@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import views
+from ledgerline.plans import corrected, kpis, questions, views
 from ledgerline.sources.star import Star, read_star
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,3 +50,39 @@ vw_rep_performance_scorecard = on_star(views.vw_rep_performance_scorecard)
 vw_monthly_trend = on_star(views.vw_monthly_trend)
 vw_returns_analysis = on_star(views.vw_returns_analysis)
 publish_reporting_views = on_star(views.publish_reporting_views)
+
+# Business questions.
+high_credit_customers = on_star(questions.high_credit_customers)
+open_orders_latest_quarter = on_star(questions.open_orders_latest_quarter)
+high_margin_products = on_star(questions.high_margin_products)
+unassigned_reps = on_star(questions.unassigned_reps)
+products_by_keyword = on_star(questions.products_by_keyword)
+delayed_orders = on_star(questions.delayed_orders)
+top_customers = on_star(questions.top_customers)
+inactive_customers = on_star(questions.inactive_customers)
+unsold_products = on_star(questions.unsold_products)
+top_reps = on_star(questions.top_reps)
+
+# KPIs and aggregate filters.
+gross_revenue_by_month_country = on_star(kpis.gross_revenue_by_month_country)
+net_revenue_by_quarter_category = on_star(kpis.net_revenue_by_quarter_category)
+gross_margin_pct_by_category = on_star(kpis.gross_margin_pct_by_category)
+avg_order_value_by_region_month = on_star(kpis.avg_order_value_by_region_month)
+product_return_rate = on_star(kpis.product_return_rate)
+quota_attainment = on_star(kpis.quota_attainment)
+order_frequency = on_star(kpis.order_frequency)
+top_products = on_star(kpis.top_products)
+weak_categories = on_star(kpis.weak_categories)
+reps_below_quota = on_star(kpis.reps_below_quota)
+frequent_low_value_customers = on_star(kpis.frequent_low_value_customers)
+
+# Corrected definitions.
+quota_attainment_corrected = on_star(corrected.quota_attainment_corrected)
+reps_below_quota_corrected = on_star(corrected.reps_below_quota_corrected)
+product_return_rate_corrected = on_star(corrected.product_return_rate_corrected)
+weak_categories_corrected = on_star(corrected.weak_categories_corrected)
+customer_returns_corrected = on_star(corrected.customer_returns_corrected)
+product_returns_corrected = on_star(corrected.product_returns_corrected)
+returns_by_month_corrected = on_star(corrected.returns_by_month_corrected)
+sales_executive_summary_corrected = on_star(corrected.sales_executive_summary_corrected)
+monthly_trend_by_country = on_star(corrected.monthly_trend_by_country)

@@ -94,3 +94,46 @@ def line_sums_by(star: Star, *keys: str) -> DataFrame:
 def order_facts(star: Star, *keys: str) -> DataFrame:
     """Base-scope line sums per order (and ``keys``), joined to the enriched order."""
     return line_sums_by(star, *keys).join(enriched_orders(star), "order_id")
+
+
+def order_totals(star: Star) -> DataFrame:
+    """Per order_id of the distinct lines: n_lines, quantity, gross and net (NULL nets ignored).
+
+    Runs on the lines' order_id partitioning, so it adds no shuffle; later
+    joins to orders happen at order grain.
+    """
+    return star.lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(gross()).alias("gross"),
+        F.sum(net()).alias("net"),
+    )
+
+
+def order_sales(star: Star, *order_cols: str) -> DataFrame:
+    """Order totals joined to their existing order, with the order columns asked for."""
+    orders = star.orders.select("order_id", *order_cols)
+    return order_totals(star).join(orders, "order_id")
+
+
+def rep_day_sales(star: Star) -> DataFrame:
+    """Net and line count per (existing rep, order day).
+
+    The grain at which lines meet quota periods: a rep has at most one row
+    per calendar day, however many orders it takes, so a busy rep cannot
+    overload the range join that follows.
+    """
+    reps = star.reps.select("sales_rep_id")
+    return (
+        order_sales(star, "sales_rep_id", "order_date")
+        .join(reps, "sales_rep_id", "left_semi")
+        .groupBy("sales_rep_id", "order_date")
+        .agg(F.sum("net").alias("net"), F.sum("n_lines").alias("n_lines"))
+    )
+
+
+def returned_per_line(star: Star) -> DataFrame:
+    """Per line_item_id with returns: n_returns and returned units of its distinct returns."""
+    return star.returns.groupBy("line_item_id").agg(
+        F.count(F.lit(1)).alias("n_returns"), F.sum("quantity").alias("returned")
+    )
