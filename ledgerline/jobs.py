@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import corrected, kpis, questions, views
+from ledgerline.plans import analytics, corrected, kpis, questions, reports, views
 from ledgerline.sources.star import Star, read_star
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -86,3 +86,26 @@ product_returns_corrected = on_star(corrected.product_returns_corrected)
 returns_by_month_corrected = on_star(corrected.returns_by_month_corrected)
 sales_executive_summary_corrected = on_star(corrected.sales_executive_summary_corrected)
 monthly_trend_by_country = on_star(corrected.monthly_trend_by_country)
+
+# Join reports.
+order_summary = on_star(reports.order_summary)
+customers_without_orders = on_star(reports.customers_without_orders)
+rep_mismatch = on_star(reports.rep_mismatch)
+revenue_by_geography = on_star(reports.revenue_by_geography)
+realized_margin = on_star(reports.realized_margin)
+stale_active_products = on_star(reports.stale_active_products)
+revenue_by_customer = on_star(reports.revenue_by_customer)
+revenue_by_region = on_star(reports.revenue_by_region)
+rep_performance_ttm = on_star(reports.rep_performance_ttm)
+top_customers_ttm = on_star(reports.top_customers_ttm)
+
+# Window and subquery analytics.
+rfm_segments = on_star(analytics.rfm_segments)
+mom_revenue = on_star(analytics.mom_revenue)
+running_total_by_quarter = on_star(analytics.running_total_by_quarter)
+rep_rank_in_region = on_star(analytics.rep_rank_in_region)
+rep_rank_in_region_corrected = on_star(analytics.rep_rank_in_region_corrected)
+top_customer_per_country = on_star(analytics.top_customer_per_country)
+products_absent_from_top_regions = on_star(analytics.products_absent_from_top_regions)
+top_n_customers_per_country = on_star(analytics.top_n_customers_per_country)
+monthly_revenue_trend = on_star(analytics.monthly_revenue_trend)
