@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, corrected, kpis, questions, reports, views
+from ledgerline.plans import analytics, corrected, kpis, loading, quality, questions, reports, views
+from ledgerline.sources.storage import job_folder
 from ledgerline.sources.star import Star, read_star
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -109,3 +110,31 @@ top_customer_per_country = on_star(analytics.top_customer_per_country)
 products_absent_from_top_regions = on_star(analytics.products_absent_from_top_regions)
 top_n_customers_per_country = on_star(analytics.top_n_customers_per_country)
 monthly_revenue_trend = on_star(analytics.monthly_revenue_trend)
+
+
+def writing(report: Callable[..., DataFrame], name: str, **params) -> Job:
+    """Turn ``report(star, target, **params)`` into a job writing below the session's shared folder."""
+
+    @functools.wraps(report)
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return report(read_star(spark, path), job_folder(spark, name, path), **params)
+
+    return job
+
+
+# Data quality.
+check_unique = on_star(quality.check_unique)
+check_foreign_keys = on_star(quality.check_foreign_keys)
+check_not_null = on_star(quality.check_not_null)
+check_domains = on_star(quality.check_domains)
+validate_star_schema = writing(quality.validate_star_schema, "validate_star_schema")
+quarantine_invalid_rows = writing(quality.quarantine_invalid_rows, "quarantine_invalid_rows")
+
+# Loading and corrections.
+load_star_schema = writing(loading.load_star_schema, "load_star_schema")
+write_star_tables = writing(loading.write_star_tables, "write_star_tables", mode="replace")
+line_amounts = on_star(loading.line_amounts)
+assign_surrogate_keys = on_star(loading.assign_surrogate_keys)
+quota_grid = on_star(loading.quota_grid)
+cap_customer_lines = writing(loading.cap_customer_lines, "cap_customer_lines")
+derive_full_returns = writing(loading.derive_full_returns, "derive_full_returns")
