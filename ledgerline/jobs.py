@@ -14,8 +14,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, corrected, kpis, loading, quality, questions, reports, views
+from ledgerline.plans import (
+    analytics,
+    approx,
+    corrected,
+    hierarchy,
+    kpis,
+    loading,
+    models,
+    quality,
+    questions,
+    reports,
+    views,
+)
 from ledgerline.sources.storage import job_folder
+from ledgerline.streaming import revenue as streams
 from ledgerline.sources.star import Star, read_star
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -138,3 +151,25 @@ assign_surrogate_keys = on_star(loading.assign_surrogate_keys)
 quota_grid = on_star(loading.quota_grid)
 cap_customer_lines = writing(loading.cap_customer_lines, "cap_customer_lines")
 derive_full_returns = writing(loading.derive_full_returns, "derive_full_returns")
+
+
+def streaming(run: Callable[..., DataFrame], name: str) -> Job:
+    """Turn ``run(star, root, target)`` into a job streaming the tables at ``path``."""
+
+    @functools.wraps(run)
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return run(read_star(spark, path), path, job_folder(spark, name, path))
+
+    return job
+
+
+# Streaming aggregates.
+streaming_daily_revenue = streaming(streams.streaming_daily_revenue, "streaming_daily_revenue")
+streaming_returns_by_month = streaming(streams.streaming_returns_by_month, "streaming_returns_by_month")
+
+# Approximate aggregates, hierarchy roll-up and predictive reports.
+approx_distinct_customers_by_region_month = on_star(approx.approx_distinct_customers_by_region_month)
+approx_order_value_percentiles = on_star(approx.approx_order_value_percentiles)
+category_tree_rollup = on_star(hierarchy.category_tree_rollup)
+customer_churn_model = on_star(models.customer_churn_model)
+revenue_forecast_by_country = on_star(models.revenue_forecast_by_country)

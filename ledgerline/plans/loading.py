@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import with_line_amounts
 from ledgerline.operators.dense_keys import dense_number, padded_code
+from ledgerline.operators.merge import upsert
 from ledgerline.sources import storage
 from ledgerline.sources.calendar import calendar_from_bounds
 from ledgerline.sources.schema import REPEATED_ROW_TABLES, SCHEMAS, TABLES
@@ -220,3 +221,19 @@ def derive_full_returns(star: Star, target: str, **params) -> DataFrame:
         derived,
         "line_item_id bigint, return_date date, quantity int, return_amount decimal(12,2), reason string",
     )
+
+
+def merge_order_lines(target_root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw order lines into the curated lines table at ``target_root`` by line id.
+
+    The batch is de-duplicated and given its amounts; batch lines replace
+    curated lines with the same id and add new ones. The merged table is
+    written as the next version of the table (the current one stays intact
+    until the new one has committed) and returned as written. Applying the
+    same batch again leaves the contents unchanged.
+    """
+    spark = batch.sparkSession
+    current = conform(storage.read_current(spark, target_root), LINE_AMOUNTS)
+    incoming = conform(with_line_amounts(batch), LINE_AMOUNTS)
+    path = storage.write_new_version(upsert(current, incoming, "line_item_id"), target_root)
+    return conform(spark.read.parquet(path), LINE_AMOUNTS)

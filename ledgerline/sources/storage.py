@@ -49,6 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, hpath = _hadoop_fs(spark, path)
