@@ -19,7 +19,7 @@ from ledgerline.functions.measures import months_before, quarter_bounds, ratio
 from ledgerline.functions.rfm import frequency_score, monetary_score, recency_score, segment
 from ledgerline.operators.running import running_sum
 from ledgerline.operators.topk import top_n_per_group
-from ledgerline.plans.base import customer_geo, order_sales, order_totals
+from ledgerline.plans.base import order_sales, order_totals, with_customer
 from ledgerline.sources.star import Star
 
 
@@ -70,8 +70,7 @@ def rfm_segments(star: Star) -> DataFrame:
 def country_months(star: Star) -> DataFrame:
     """Net per customer country, year and month of order date, over orders with lines."""
     return (
-        order_sales(star, "customer_id", "order_date")
-        .join(customer_geo(star, "country"), "customer_id")
+        with_customer(order_sales(star, "customer_id", "order_date"), star, "country")
         .groupBy("country", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
         .agg(F.sum("net").alias("revenue"))
     )
@@ -217,13 +216,12 @@ def rep_rank_in_region_corrected(star: Star, as_of: str = "2025-12-31") -> DataF
 
 def _customer_revenue(star: Star, orders: DataFrame) -> DataFrame:
     """Net per customer over the given orders' lines, with name, tier and region country."""
-    profile = customer_geo(star, "country", customer_cols=("customer_name", "tier"))
-    return (
+    revenue = (
         orders.join(order_totals(star).select("order_id", "net"), "order_id")
         .groupBy("customer_id")
         .agg(F.sum("net").alias("revenue"))
-        .join(profile, "customer_id")
     )
+    return with_customer(revenue, star, "country", customer_cols=("customer_name", "tier"))
 
 
 def top_customer_per_country(star: Star) -> DataFrame:
@@ -257,11 +255,11 @@ def products_absent_from_top_regions(
     Top regions are a subset of the fixed region table, so they are
     broadcast; when none qualifies every product is returned.
     """
-    geo = customer_geo(star).select("customer_id", "region_id")
     top_regions = (
-        order_sales(star, "customer_id", "order_date")
-        .filter(F.col("order_date") > months_before(as_of, 12))
-        .join(geo, "customer_id")
+        with_customer(
+            order_sales(star, "customer_id", "order_date").filter(F.col("order_date") > months_before(as_of, 12)),
+            star,
+        )
         .groupBy("region_id")
         .agg(F.sum("net").alias("net"))
         .filter(F.col("net") > F.lit(Decimal(str(min_revenue))))
@@ -269,7 +267,7 @@ def products_absent_from_top_regions(
     )
     top_orders = (
         star.orders.select("order_id", "customer_id")
-        .join(geo, "customer_id")
+        .join(star.customers.select("customer_id", "region_id"), "customer_id")
         .join(F.broadcast(top_regions), "region_id", "left_semi")
         .select("order_id")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import month_start
-from ledgerline.plans.base import customer_geo, order_totals
+from ledgerline.plans.base import order_totals, with_customer
 from ledgerline.sources.star import Star
 
 KEYS = ["country", "region_name", "month"]
@@ -29,11 +29,9 @@ def approx_distinct_customers_by_region_month(
     under ``exact_below`` are recounted exactly: small groups are where a
     relative error matters most, and counting them exactly costs little.
     """
-    orders = (
-        star.orders.select("customer_id", month_start("order_date").alias("month"))
-        .join(customer_geo(star, "country", "region_name"), "customer_id")
-        .select(*KEYS, "customer_id")
-    )
+    orders = with_customer(
+        star.orders.select("customer_id", month_start("order_date").alias("month")), star, "country", "region_name"
+    ).select(*KEYS, "customer_id")
     estimates = orders.groupBy(*KEYS).agg(
         F.approx_count_distinct("customer_id", relative_sd).alias("estimate")
     )
@@ -57,12 +55,13 @@ def approx_order_value_percentiles(star: Star, accuracy: int = 10000) -> DataFra
     Orders need lines with a non-NULL net and an existing customer and
     region. With ``accuracy`` A the rank error is at most count / A.
     """
-    values = (
+    values = with_customer(
         order_totals(star)
         .filter(F.col("net").isNotNull())
         .select("order_id", "net")
-        .join(star.orders.select("order_id", "customer_id"), "order_id")
-        .join(customer_geo(star, "country"), "customer_id")
+        .join(star.orders.select("order_id", "customer_id"), "order_id"),
+        star,
+        "country",
     )
     out = (
         values.groupBy("country")

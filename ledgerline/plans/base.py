@@ -31,34 +31,48 @@ def categories(star: Star, *cols: str) -> DataFrame:
     return F.broadcast(star.categories.select("category_id", *cols))
 
 
-def customer_geo(star: Star, *region_cols: str, customer_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Customers joined to their existing region."""
+def customer_geo(star: Star, *region_cols: str, customer_cols: tuple = ()) -> DataFrame:
+    """Customers joined to their existing region (a customer-grain frame)."""
     cust = star.customers.select("customer_id", "region_id", *customer_cols)
     return cust.join(regions(star, *region_cols), "region_id")
 
 
+def with_customer(df: DataFrame, star: Star, *region_cols: str, customer_cols: tuple = ()) -> DataFrame:
+    """``df`` joined to its existing customer and that customer's existing region.
+
+    The growing customer table is joined first and the fixed, broadcast
+    region table last. (Joined the other way round, the customer-region
+    product would look large to the planner, which would then choose to
+    broadcast ``df`` instead.)
+    """
+    cust = star.customers.select("customer_id", "region_id", *customer_cols)
+    return df.join(cust, "customer_id").join(regions(star, *region_cols), "region_id")
+
+
+def with_product(df: DataFrame, star: Star, *product_cols: str, category_cols: tuple = ()) -> DataFrame:
+    """``df`` joined to its existing product and that product's existing category.
+
+    Products are joined first, the fixed, broadcast category table last.
+    """
+    prods = star.products.select("product_id", "category_id", *product_cols)
+    return df.join(prods, "product_id").join(categories(star, *category_cols), "category_id")
+
+
 def enriched_orders(star: Star) -> DataFrame:
     """Orders whose customer, the customer's region and the order's rep exist.
 
     This is the order scope of the base sales view: a NULL or unknown rep,
     customer or region drops the order.
     """
-    cust = customer_geo(
-        star, "country", "region_name", customer_cols=("customer_name", "tier")
-    )
     reps = star.reps.select("sales_rep_id", F.col("full_name").alias("sales_rep_name"))
-    return (
-        star.orders.select("order_id", "order_date", "customer_id", "sales_rep_id")
-        .join(cust, "customer_id")
-        .join(reps, "sales_rep_id")
-    )
+    orders = star.orders.select("order_id", "order_date", "customer_id", "sales_rep_id").join(reps, "sales_rep_id")
+    return with_customer(orders, star, "country", "region_name", customer_cols=("customer_name", "tier"))
 
 
 def product_catalog(star: Star) -> DataFrame:
-    """Products whose category exists, with the category name."""
-    return star.products.select(
-        "product_id", "sku", "product_name", "category_id", "unit_cost"
-    ).join(categories(star, "category_name"), "category_id")
+    """Products whose category exists, with the category name (a product-grain frame)."""
+    return with_product(star.products.select("product_id"), star, "sku", "product_name", "unit_cost",
+                        category_cols=("category_name",))
 
 
 def scoped_lines(star: Star) -> DataFrame:
@@ -66,10 +80,9 @@ def scoped_lines(star: Star) -> DataFrame:
 
     Keeps ``line_item_id`` and adds total_price, net_price and total_cost.
     """
-    return (
-        star.lines.join(enriched_orders(star), "order_id")
-        .join(product_catalog(star), "product_id")
-        .withColumns({"total_price": gross(), "net_price": net(), "total_cost": line_cost()})
+    lines = with_product(star.lines, star, "sku", "product_name", "unit_cost", category_cols=("category_name",))
+    return lines.join(enriched_orders(star), "order_id").withColumns(
+        {"total_price": gross(), "net_price": net(), "total_cost": line_cost()}
     )
 
 
@@ -80,7 +93,7 @@ def line_sums_by(star: Star, *keys: str) -> DataFrame:
     partitioned by ``order_id`` once; the sum runs on that partitioning.
     """
     return (
-        star.lines.join(product_catalog(star), "product_id")
+        with_product(star.lines, star, "unit_cost", category_cols=("category_name",))
         .groupBy("order_id", *keys)
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

@@ -18,9 +18,9 @@ from ledgerline.functions.measures import month_start, percent, ratio
 from ledgerline.plans import views
 from ledgerline.plans.base import (
     enriched_orders,
-    product_catalog,
     rep_day_sales,
     returned_per_line,
+    with_product,
 )
 from ledgerline.sources.star import Star
 
@@ -111,8 +111,7 @@ def _scoped_lines_with_returns(star: Star) -> DataFrame:
     """Lines in the base sales scope with their own returned units (NULL when none)."""
     lines = star.line_keys.join(returned_per_line(star), "line_item_id", "left")
     attrs = enriched_orders(star).select("order_id", "customer_id", "country")
-    cats = product_catalog(star).select("product_id", "category_name")
-    return lines.join(cats, "product_id").join(attrs, "order_id")
+    return with_product(lines, star, category_cols=("category_name",)).join(attrs, "order_id")
 
 
 def customer_returns_corrected(star: Star) -> DataFrame:

@@ -18,16 +18,14 @@ from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import line_cost, net, percent, ratio
 from ledgerline.operators.interval_join import join_on_interval
 from ledgerline.operators.topk import top_n
-from ledgerline.plans.base import customer_geo, order_sales, rep_day_sales, returned_per_line
+from ledgerline.plans.base import order_sales, rep_day_sales, returned_per_line, with_customer
 from ledgerline.sources.star import Star
 
 
 def gross_revenue_by_month_country(star: Star) -> DataFrame:
     """Gross sales per calendar month and customer country, sorted by year, month, country."""
-    geo = customer_geo(star, "country")
     out = (
-        order_sales(star, "customer_id", "order_date")
-        .join(geo, "customer_id")
+        with_customer(order_sales(star, "customer_id", "order_date"), star, "country")
         .groupBy(
             F.year("order_date").alias("Year"),
             F.month("order_date").alias("Month"),

@@ -9,7 +9,7 @@ from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import discount_amount, gross, line_cost, months_before, net, ratio
 from ledgerline.operators.interval_join import join_on_interval
 from ledgerline.operators.topk import top_n
-from ledgerline.plans.base import customer_geo, order_sales
+from ledgerline.plans.base import order_sales, with_customer
 from ledgerline.sources.star import Star
 
 ORDER_SUMMARY = (
@@ -29,17 +29,14 @@ def order_summary(star: Star) -> DataFrame:
     Orders are enriched at order grain first (customer, region, rep), then
     meet the lines on order_id.
     """
-    cust = customer_geo(
-        star, "country", "region_name", "territory",
-        customer_cols=("customer_code", "customer_name", F.col("tier").alias("customer_tier")),
-    )
     reps = star.reps.select(
         "sales_rep_id", "employee_code", F.col("full_name").alias("sales_rep_name")
     )
-    orders = (
+    orders = with_customer(
         star.orders.select("order_id", "order_date", "shipping_date", "status", "customer_id", "sales_rep_id")
-        .join(cust, "customer_id")
-        .join(reps, "sales_rep_id")
+        .join(reps, "sales_rep_id"),
+        star, "country", "region_name", "territory",
+        customer_cols=("customer_code", "customer_name", F.col("tier").alias("customer_tier")),
     )
     prods = star.products.select("product_id", "sku", "product_name", "category_id")
     out = (
@@ -108,7 +105,7 @@ def _customer_net(star: Star, *region_cols: str, since=None) -> DataFrame:
     sales = order_sales(star, "customer_id", "order_date")
     if since is not None:
         sales = sales.filter(F.col("order_date") >= since)
-    return sales.join(customer_geo(star, *region_cols), "customer_id")
+    return with_customer(sales, star, *region_cols)
 
 
 def revenue_by_geography(star: Star) -> DataFrame:
@@ -207,16 +204,13 @@ def rep_performance_ttm(star: Star, as_of: str = "2025-12-31", months: int = 12)
 
 def top_customers_ttm(star: Star, as_of: str = "2025-12-31", months: int = 12, n: int = 50) -> DataFrame:
     """The ``n`` customers with the highest trailing-window net, with profile and geography."""
-    profile = customer_geo(
-        star, "country", "region_name", "territory",
-        customer_cols=("customer_code", "customer_name", F.col("tier").alias("customer_tier"), "credit_limit"),
-    ).drop("region_id")
-    totals = (
+    totals = with_customer(
         order_sales(star, "customer_id", "order_date")
         .filter(F.col("order_date") >= months_before(as_of, months))
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("net").alias("net_revenue"))
-        .join(profile, "customer_id")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("net").alias("net_revenue")),
+        star, "country", "region_name", "territory",
+        customer_cols=("customer_code", "customer_name", F.col("tier").alias("customer_tier"), "credit_limit"),
     )
     return conform(
         top_n(totals, n, "net_revenue", ["customer_id"]),

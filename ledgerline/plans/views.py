@@ -25,8 +25,8 @@ from ledgerline.plans.base import (
     enriched_orders,
     line_sums_by,
     order_facts,
-    product_catalog,
     scoped_lines,
+    with_product,
 )
 from ledgerline.sources.star import Star
 
@@ -222,8 +222,7 @@ def vw_summary_product(star: Star) -> DataFrame:
             F.sum("cost").alias("cost"),
         )
     )
-    attrs = product_catalog(star).select("product_id", "sku", "product_name", "category_name")
-    out = sums.join(attrs, "product_id").withColumn(
+    out = with_product(sums, star, "sku", "product_name", category_cols=("category_name",)).withColumn(
         "margin_pct", percent(F.col("revenue") - F.col("cost"), F.col("revenue"))
     )
     return conform(out, SUMMARY_PRODUCT)
