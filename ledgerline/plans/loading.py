@@ -54,9 +54,10 @@ def calendar_for(star: Star) -> DataFrame:
     return calendar_from_bounds(bounds)
 
 
-def _count_of(star: Star, path: str, label: dict[str, str]) -> DataFrame:
+def _count_of(star: Star, path: str, label: dict[str, str], schema=None) -> DataFrame:
     """One row: the given label columns and the row count of the table written at ``path``."""
-    counted = star.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    reader = star.spark.read if schema is None else star.spark.read.schema(schema)
+    counted = reader.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
     return counted.select(*[F.lit(v).alias(k) for k, v in label.items()], "row_count")
 
 
@@ -78,7 +79,7 @@ def load_star_schema(star: Star, target: str) -> DataFrame:
         if name == "fact_sales_orders":
             writer = df.withColumn("order_year", F.year("order_date")).write.mode("overwrite").partitionBy("order_year")
         writer.parquet(path)
-        parts.append(_count_of(star, path, {"table_name": name}))
+        parts.append(_count_of(star, path, {"table_name": name}, df.schema))
     return conform(reduce(DataFrame.unionByName, parts), "table_name string, row_count bigint")
 
 
@@ -104,7 +105,7 @@ def write_star_tables(star: Star, target: str, mode: str = "replace") -> DataFra
             action = "skipped" if has_rows else "loaded"
         if action != "skipped":
             df.write.mode("overwrite").parquet(path)
-        parts.append(_count_of(star, path, {"table_name": name, "action": action}))
+        parts.append(_count_of(star, path, {"table_name": name, "action": action}, SCHEMAS[name]))
     return conform(
         reduce(DataFrame.unionByName, parts), "table_name string, action string, row_count bigint"
     )

@@ -301,7 +301,8 @@ def quarantine_invalid_rows(star: Star, target: str) -> DataFrame:
         flagged.write.mode("overwrite").partitionBy("quality").parquet(path)
         first = SCHEMAS[table].fields[0].name
         parts.append(
-            spark.read.parquet(path)
+            spark.read.schema(flagged.schema)
+            .parquet(path)
             .filter(F.col("quality") == "quarantined")
             .select(
                 F.lit(table).alias("table_name"),
