@@ -163,9 +163,12 @@ def customer_churn_model(star: Star, horizon_days: int = 180) -> DataFrame:
 
 FORECAST = (
     "country string, quarter_start date, forecast_revenue double, monthly_trend double, "
-    "history_months bigint, last_quarter_revenue double"
+    "trend_t_stat double, history_months bigint, last_quarter_revenue double"
 )
 
+# A trend is used only when its slope is at least this many standard errors from zero.
+TREND_MIN_T = 2.0
+
 
 def monthly_history(star: Star, history_months: int = 36) -> DataFrame:
     """Per country: monthly net with month index t, restricted to its last ``history_months`` months."""
@@ -178,54 +181,63 @@ def monthly_history(star: Star, history_months: int = 36) -> DataFrame:
     )
 
 
-def revenue_forecast_by_country(star: Star, history_months: int = 36) -> DataFrame:
+def trend_fit(history: DataFrame) -> DataFrame:
+    """Per country: least-squares slope of revenue on t with its t statistic, and the mean level.
+
+    Built from the regression aggregates (sums of squares and cross
+    products), so each country is one partial aggregate however long its
+    history.
+    """
+    n = F.col("n")
+    sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+    se = F.sqrt(F.greatest(sse, F.lit(0.0)) / (n - 2) / F.col("sxx"))
+    return (
+        history.groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxx("revenue", "t").alias("sxx"),
+            F.regr_syy("revenue", "t").alias("syy"),
+            F.regr_sxy("revenue", "t").alias("sxy"),
+            F.avg("revenue").alias("mean_y"),
+            F.avg("t").alias("mean_t"),
+            F.max("t").alias("last_t"),
+        )
+        .withColumn("slope", F.try_divide(F.col("sxy"), F.col("sxx")))
+        .withColumn("t_stat", F.when(n > 2, F.try_divide(F.col("slope"), se)))
+    )
+
+
+def revenue_forecast_by_country(star: Star, history_months: int = 36, min_t: float = TREND_MIN_T) -> DataFrame:
     """Forecast each country's net revenue for the calendar quarter after its last month of data.
 
-    Model: a least-squares linear trend over the last ``history_months``
-    months plus a month-of-year effect (the mean residual of that calendar
-    month in the history). The quarter's forecast is the sum of its three
-    monthly forecasts.
+    Model: the mean monthly revenue of the last ``history_months`` months,
+    plus a least-squares linear trend when the trend is significant
+    (|t| >= ``min_t``); otherwise the level is flat. Bulk orders make the
+    monthly series noisy, and a trend or seasonal term fitted to noise
+    forecasts worse than the level alone. The quarter's forecast is the sum
+    of its three monthly forecasts.
     """
     hist = monthly_history(star, history_months)
-    fit = hist.groupBy("country").agg(
-        F.regr_slope("revenue", "t").alias("slope"),
-        F.regr_intercept("revenue", "t").alias("intercept"),
-        F.max("t").alias("last_t"),
-        F.count(F.lit(1)).alias("history_months"),
-    )
-    fitted = F.coalesce(F.col("intercept"), F.lit(0.0)) + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("t")
-    seasonal = (
-        hist.join(fit.select("country", "slope", "intercept"), "country")
-        .groupBy("country", "month")
-        .agg(F.avg(F.col("revenue") - fitted).alias("season"))
-    )
-    last_quarter_start = F.col("last_t") - F.col("last_t") % 3
-    # The three months of the next quarter: a fixed three-row frame.
-    offsets = F.broadcast(star.spark.range(3).select(F.col("id").cast("long").alias("k")))
-    ahead = (
-        fit.crossJoin(offsets)
-        .withColumn("t", last_quarter_start + 3 + F.col("k"))
-        .withColumn("month", (F.col("t") % 12 + 1).cast("int"))
-        .join(seasonal, ["country", "month"], "left")
-        .withColumn("point", fitted + F.coalesce(F.col("season"), F.lit(0.0)))
-    )
-    next_quarter = ahead.groupBy("country", "slope", "history_months", "last_t").agg(
-        F.sum("point").alias("forecast_revenue"), F.min("t").alias("first_t")
+    fit = trend_fit(hist).withColumn(
+        "used_slope",
+        F.when(F.abs(F.col("t_stat")) >= min_t, F.col("slope")).otherwise(F.lit(0.0)),
     )
+    first_t = F.col("last_t") - F.col("last_t") % 3 + 3
+    # Months first_t, first_t + 1 and first_t + 2: their mean offset from the history mean is first_t + 1 - mean_t.
+    forecast = 3 * (F.col("mean_y") + F.col("used_slope") * (first_t + 1 - F.col("mean_t")))
     recent = (
         hist.join(fit.select("country", "last_t"), "country")
         .filter(F.col("t") >= F.col("last_t") - F.col("last_t") % 3)
         .groupBy("country")
         .agg(F.sum("revenue").alias("last_quarter_revenue"))
     )
-    out = next_quarter.join(recent, "country", "left").select(
+    out = fit.join(recent, "country", "left").select(
         "country",
-        F.make_date((F.col("first_t") / 12).cast("int"), (F.col("first_t") % 12 + 1).cast("int"), F.lit(1)).alias(
-            "quarter_start"
-        ),
-        "forecast_revenue",
-        F.col("slope").alias("monthly_trend"),
-        "history_months",
+        F.make_date((first_t / 12).cast("int"), (first_t % 12 + 1).cast("int"), F.lit(1)).alias("quarter_start"),
+        forecast.alias("forecast_revenue"),
+        F.col("used_slope").alias("monthly_trend"),
+        F.col("t_stat").alias("trend_t_stat"),
+        F.col("n").alias("history_months"),
         "last_quarter_revenue",
     )
     return conform(out, FORECAST)
