@@ -8,7 +8,7 @@ facts can carry identical re-sent rows, so :attr:`Star.lines` and
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +32,27 @@ class Star:
     :meth:`from_frames` (tests, or tables already in memory).
     """
 
-    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        frames: Mapping[str, DataFrame] | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
         self.spark = spark
-        self._frames = dict(frames)
+        self._given = dict(frames or {})
+        self._loader = loader
+        self._loaded: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
 
+    def _table(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        if name not in self._loaded:
+            if self._loader is None:
+                raise KeyError(name)
+            self._loaded[name] = self._loader(name)
+        return self._loaded[name]
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Star":
         """Wrap DataFrames, casting each to its declared schema; missing tables are empty."""
@@ -52,7 +68,7 @@ class Star:
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as read, repeated rows included."""
-        return self._frames[name]
+        return self._table(name)
 
     def distinct(self, name: str, partition_key: str | None = None) -> DataFrame:
         """A table with repeated identical rows kept once.
@@ -64,7 +80,7 @@ class Star:
         """
         cache_key = f"{name}/{partition_key}"
         if cache_key not in self._cache:
-            df = self._frames[name]
+            df = self._table(name)
             if partition_key is not None:
                 df = df.repartition(partition_key)
             self._cache[cache_key] = df.distinct()
@@ -73,39 +89,39 @@ class Star:
     # Dimensions and bridges: keys are unique, rows come once.
     @property
     def regions(self) -> DataFrame:
-        return self._frames["dim_regions"]
+        return self._table("dim_regions")
 
     @property
     def categories(self) -> DataFrame:
-        return self._frames["dim_categories"]
+        return self._table("dim_categories")
 
     @property
     def reps(self) -> DataFrame:
-        return self._frames["dim_sales_reps"]
+        return self._table("dim_sales_reps")
 
     @property
     def customers(self) -> DataFrame:
-        return self._frames["dim_customers"]
+        return self._table("dim_customers")
 
     @property
     def products(self) -> DataFrame:
-        return self._frames["dim_products"]
+        return self._table("dim_products")
 
     @property
     def orders(self) -> DataFrame:
-        return self._frames["fact_sales_orders"]
+        return self._table("fact_sales_orders")
 
     @property
     def quotas(self) -> DataFrame:
-        return self._frames["fact_quotas"]
+        return self._table("fact_quotas")
 
     @property
     def assignments(self) -> DataFrame:
-        return self._frames["rep_customer_assignments"]
+        return self._table("rep_customer_assignments")
 
     @property
     def promotions(self) -> DataFrame:
-        return self._frames["product_promotions"]
+        return self._table("product_promotions")
 
     # Facts that may hold re-sent copies: read de-duplicated.
     @property
@@ -129,7 +145,7 @@ class Star:
         key = "fact_order_line_items/keys"
         if key not in self._cache:
             self._cache[key] = (
-                self._frames["fact_order_line_items"]
+                self._table("fact_order_line_items")
                 .select("line_item_id", "order_id", "product_id", "quantity")
                 .repartition("line_item_id")
                 .distinct()
@@ -138,5 +154,5 @@ class Star:
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
-    """Read the eleven raw extracts below ``root`` with their declared schemas."""
-    return Star(spark, {name: read_table(spark, root, name) for name in TABLES})
+    """The eleven raw extracts below ``root``, each read with its declared schema when first used."""
+    return Star(spark, loader=lambda name: read_table(spark, root, name))
