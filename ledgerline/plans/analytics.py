@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import months_before, quarter_bounds, ratio
 from ledgerline.functions.rfm import frequency_score, monetary_score, recency_score, segment
+from ledgerline.operators.ranking import group_mean, rank_within
 from ledgerline.operators.running import running_sum
 from ledgerline.operators.topk import top_n_per_group
 from ledgerline.plans.base import order_sales, order_totals, with_customer
@@ -161,14 +162,9 @@ def _period_reps(star: Star, as_of: str) -> DataFrame:
 
 
 def _rank_in_region(df: DataFrame) -> DataFrame:
-    by_attainment = Window.partitionBy("region_name").orderBy(F.col("attainment").desc_nulls_last())
-    region = Window.partitionBy("region_name")
-    return df.withColumns(
-        {
-            "rank_in_region": F.rank().over(by_attainment),
-            "region_avg": F.avg("attainment").over(region),
-        }
-    )
+    """Rank by attainment within the region name, and the region's mean attainment."""
+    ranked = rank_within(df, ["region_name"], "attainment", "rank_in_region")
+    return group_mean(ranked, ["region_name"], "attainment", "region_avg")
 
 
 def rep_rank_in_region(star: Star, as_of: str = "2025-12-31") -> DataFrame:

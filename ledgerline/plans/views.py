@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import month_start, percent, ratio
 from ledgerline.functions.rfm import frequency_score, monetary_score, recency_score, segment
+from ledgerline.operators.ranking import rank_within
 from ledgerline.plans.base import (
     enriched_orders,
     line_sums_by,
@@ -391,18 +392,14 @@ def vw_product_performance(star: Star) -> DataFrame:
     """Product revenue, margin and return rate, ranked by revenue within its category name."""
     s5 = vw_summary_product(star)
     s6 = vw_summary_product_returns(star).select("product_id", "total_units_sold", "total_units_returned")
-    by_revenue = Window.partitionBy("category_name").orderBy(F.col("revenue").desc_nulls_last())
-    out = (
-        s5.join(s6, "product_id", "left")
-        .withColumns(
-            {
-                "net_revenue": F.col("revenue"),
-                "gross_margin_pct": F.col("margin_pct"),
-                "return_rate_pct": percent(F.col("total_units_returned"), F.col("total_units_sold")),
-                "category_rank": F.rank().over(by_revenue),
-            }
-        )
+    joined = s5.join(s6, "product_id", "left").withColumns(
+        {
+            "net_revenue": F.col("revenue"),
+            "gross_margin_pct": F.col("margin_pct"),
+            "return_rate_pct": percent(F.col("total_units_returned"), F.col("total_units_sold")),
+        }
     )
+    out = rank_within(joined, ["category_name"], "revenue", "category_rank")
     return conform(out, PRODUCT_PERFORMANCE)
 
 
@@ -426,19 +423,12 @@ def vw_rep_performance_scorecard(star: Star, as_of: str = "2025-12-31") -> DataF
             F.sum(F.when(in_year & (F.col("quarter") == quarter), F.col("revenue"))).alias("revenue_qtd"),
         )
     )
-    by_region = Window.partitionBy("region_name", "year", "quarter").orderBy(
-        F.col("revenue").desc_nulls_last()
-    )
-    out = (
+    joined = (
         s8.join(s9, ["sales_rep_id", "year", "quarter"], "left")
         .join(current, "sales_rep_id")
-        .withColumns(
-            {
-                "attainment_pct": percent(F.col("revenue"), F.col("quota_amount")),
-                "rank_in_region": F.rank().over(by_region),
-            }
-        )
+        .withColumn("attainment_pct", percent(F.col("revenue"), F.col("quota_amount")))
     )
+    out = rank_within(joined, ["region_name", "year", "quarter"], "revenue", "rank_in_region")
     return conform(out, REP_SCORECARD)
 
 

@@ -116,3 +116,21 @@ def test_scans_prune_columns_and_push_filters(star):
 
     plan = questions.delayed_orders(star)._jdf.queryExecution().executedPlan().toString()
     assert "shipping_date" in plan and "order_total" not in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_distributed_rank_equals_window_rank(spark, partitions):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.ranking import group_mean, rank_within
+
+    # Made-up rows: one group holds most rows, values tie often, some values and one group are NULL.
+    data = [("big", float(i % 37) if i % 11 else None) for i in range(2000)]
+    data += [("small", float(i % 3)) for i in range(20)] + [(None, 1.0), (None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(data, "g string, v double")
+    got = rank_within(df, ["g"], "v", "r", num_partitions=partitions)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    expected = df.withColumn("r", F.rank().over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    means = {(r.g, r.m) for r in group_mean(df, ["g"], "v", "m").select("g", "m").distinct().collect()}
+    assert means == {(r.g, r.m) for r in df.groupBy("g").agg(F.avg("v").alias("m")).collect()}
