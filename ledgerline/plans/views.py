@@ -361,23 +361,38 @@ def latest_assigned_rep(star: Star) -> DataFrame:
     return latest.join(names, "sales_rep_id", "left").select("customer_id", "assigned_rep")
 
 
+def customer_stats(star: Star) -> DataFrame:
+    """Per buying customer, in one aggregate over order-level facts: the customer summary's
+    revenue, orders and last order date, and the customer-returns view's sold and
+    returned units (returns paired with every base row of their order)."""
+    per_order = order_facts(star).join(_returns_by(star, "order_id"), "order_id", "left")
+    return per_order.groupBy("customer_id", "customer_name").agg(
+        F.sum("net").alias("lifetime_revenue"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum(F.col("quantity") * F.coalesce(F.col("n_returns"), F.lit(1))).alias("total_units_sold"),
+        F.sum(F.col("n_lines") * F.col("returned")).alias("total_units_returned"),
+    )
+
+
 def vw_customer_360(star: Star) -> DataFrame:
     """One profile per buying customer with return rate, latest rep, RFM scores and segment.
 
-    Recency counts days back from the latest last-order date of all
-    customers, a one-row aggregate broadcast to every row.
+    The customer statistics are computed once and checkpointed; recency
+    counts days back from their latest last-order date, a one-row aggregate
+    of the checkpoint broadcast to every row.
     """
-    s3 = vw_summary_customer(star)
-    anchor = F.broadcast(s3.agg(F.max("last_order_date").alias("anchor_date")))
-    rates = vw_summary_customer_returns(star).select("customer_id", "return_rate_pct")
+    stats = customer_stats(star).checkpoint(eager=True)
+    anchor = F.broadcast(stats.agg(F.max("last_order_date").alias("anchor_date")))
     recency = F.datediff(F.col("anchor_date"), F.col("last_order_date"))
     out = (
-        s3.crossJoin(anchor)
-        .join(rates, "customer_id", "left")
+        stats.crossJoin(anchor)
         .join(latest_assigned_rep(star), "customer_id", "left")
         .withColumns(
             {
                 "order_frequency": F.col("total_orders"),
+                "avg_order_value": ratio(F.col("lifetime_revenue"), F.col("total_orders")),
+                "return_rate_pct": percent(F.col("total_units_returned"), F.col("total_units_sold")),
                 "r_score": recency_score(recency),
                 "f_score": frequency_score(F.col("total_orders")),
                 "m_score": monetary_score(F.col("lifetime_revenue"), floor_two=True),
