@@ -22,6 +22,7 @@ from ledgerline.plans import (
     kpis,
     loading,
     models,
+    promotions,
     quality,
     questions,
     reports,
@@ -173,3 +174,7 @@ approx_order_value_percentiles = on_star(approx.approx_order_value_percentiles)
 category_tree_rollup = on_star(hierarchy.category_tree_rollup)
 customer_churn_model = on_star(models.customer_churn_model)
 revenue_forecast_by_country = on_star(models.revenue_forecast_by_country)
+
+# Promotion uplift and cohort retention.
+promotion_uplift = on_star(promotions.promotion_uplift)
+cohort_retention = on_star(promotions.cohort_retention)

@@ -154,3 +154,30 @@ def test_publish_registers_every_view_with_its_row_count(spark, root):
         assert spark.table(name).count() == counts[name]
     again = {r.view_name: r.row_count for r in publish_reporting_views(star).collect()}
     assert again == counts
+
+
+def test_defaults_fill_only_missing_columns(spark):
+    import datetime as dt
+
+    from ledgerline.sources.defaults import apply_defaults
+
+    orders = spark.createDataFrame([(1, 5, "Shipped"), (2, 6, None)], "order_id long, customer_id long, status string")
+    got = {r.order_id: r for r in apply_defaults(orders, "fact_sales_orders", dt.datetime(2024, 1, 1)).collect()}
+    assert got[1].status == "Shipped" and got[2].status is None  # an explicit NULL stays NULL
+    lines = spark.createDataFrame([(1, 1, 7, 2)], "line_item_id long, order_id long, product_id long, quantity int")
+    filled = apply_defaults(lines, "fact_order_line_items", dt.datetime(2024, 1, 1)).first()
+    assert filled.discount == M(0) and filled.unit_price is None
+    products = spark.createDataFrame([(7, "S7")], "product_id long, sku string")
+    p = apply_defaults(products, "dim_products", dt.datetime(2024, 1, 1, 8)).first()
+    assert p.is_active is True and p.created_at == dt.datetime(2024, 1, 1, 8)
+
+
+def test_round_robin_spreads_items_over_the_first_owners(spark):
+    from ledgerline.operators.assign import round_robin_assign
+
+    items = spark.range(0, 100).withColumnRenamed("id", "customer_id")
+    owners = spark.range(1, 51).withColumnRenamed("id", "sales_rep_id")
+    pairs = {r.customer_id: r.sales_rep_id for r in round_robin_assign(items, "customer_id", owners, "sales_rep_id", 45).collect()}
+    assert len(pairs) == 100
+    # customer_id % 45 matches (sales_rep_id - 1) % 45 among reps 1..45.
+    assert all(c % 45 == (r - 1) % 45 and r <= 45 for c, r in pairs.items())
