@@ -218,9 +218,29 @@ def check_domains(star: Star) -> DataFrame:
     return _union(parts)
 
 
+def _row_rule_counts(star: Star) -> DataFrame:
+    """Required-column and value-rule counts with one aggregate pass per table."""
+    by_table: dict[str, list[Rule]] = {}
+    for rule in domain_rules():
+        by_table.setdefault(rule.table, []).append(rule)
+    parts = []
+    for table in TABLES:
+        rules = [Rule(table, f"not_null:{c}", F.col(c).isNotNull()) for c in required_columns(table)]
+        rules += by_table.get(table, [])
+        names = [f"r{i}" for i in range(len(rules))]
+        counts = _distinct(star, table).agg(*[F.count_if(~r.ok).alias(n) for r, n in zip(rules, names)])
+        labels = F.create_map(*[x for r, n in zip(rules, names) for x in (F.lit(n), F.lit(r.name))])
+        parts.append(
+            counts.unpivot([], names, "slot", "violations").select(
+                F.lit(table).alias("table_name"), labels[F.col("slot")].alias("rule"), "violations"
+            )
+        )
+    return _union(parts)
+
+
 def validation_report(star: Star) -> DataFrame:
-    """All four checks as one report."""
-    return _union([check_unique(star), check_foreign_keys(star), check_not_null(star), check_domains(star)])
+    """All four checks as one report; required-column and value rules share one pass per table."""
+    return _union([check_unique(star), check_foreign_keys(star), _row_rule_counts(star)])
 
 
 class ValidationFailed(RuntimeError):
