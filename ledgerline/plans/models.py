@@ -30,7 +30,7 @@ CHURN_FEATURES = [
 
 CHURN_SCORES = (
     "customer_id bigint, recency_days int, frequency bigint, monetary double, "
-    "return_rate double, churn_probability double, churn_risk string"
+    "return_rate double, churn_probability double, churn_risk string, holdout_auc double"
 )
 
 
@@ -144,17 +144,20 @@ def customer_churn_model(star: Star, horizon_days: int = 180) -> DataFrame:
 
     churn_probability is the model's probability that the customer places
     no order in the next ``horizon_days``; churn_risk bands it into high
-    (>= 0.7), medium (>= 0.4) and low.
+    (>= 0.7), medium (>= 0.4) and low; holdout_auc is the model's area under
+    the ROC curve on customers held out of training.
     """
     fitted = train_churn_model(star, horizon_days)
     scored = fitted.model.transform(churn_features(star)).withColumn(
         "churn_probability", vector_to_array("probability")[1]
     )
-    out = scored.withColumn(
-        "churn_risk",
-        F.when(F.col("churn_probability") >= 0.7, "high")
-        .when(F.col("churn_probability") >= 0.4, "medium")
-        .otherwise("low"),
+    out = scored.withColumns(
+        {
+            "churn_risk": F.when(F.col("churn_probability") >= 0.7, "high")
+            .when(F.col("churn_probability") >= 0.4, "medium")
+            .otherwise("low"),
+            "holdout_auc": F.lit(fitted.holdout_auc),
+        }
     )
     return conform(out, CHURN_SCORES)
 

@@ -128,6 +128,7 @@ def test_churn_model_beats_chance_on_held_out_customers(star):
     assert len({r.customer_id for r in rows}) == len(rows) > 0
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert {r.churn_risk for r in rows} <= {"high", "medium", "low"}
+    assert rows[0].holdout_auc == pytest.approx(fitted.holdout_auc)
 
 
 def test_forecast_matches_brute_force_least_squares(star):
