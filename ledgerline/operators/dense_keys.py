@@ -55,3 +55,15 @@ def padded_code(prefix: str, number: F.Column, width: int = 6) -> F.Column:
         F.lit(prefix),
         F.when(F.length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0")),
     )
+
+
+def assign_keys(
+    df: DataFrame, order_by: str, prefix: str, width: int = 6, id_col: str = "id", code_col: str = "code"
+) -> DataFrame:
+    """Add a dense surrogate key (1..N in ``order_by`` order) and a business code ``prefix`` + padded key.
+
+    ``order_by`` must be unique and non-NULL, so the keys do not depend on
+    how the data is split.
+    """
+    numbered = dense_number(df, order_by, id_col)
+    return numbered.withColumn(code_col, padded_code(prefix, F.col(id_col), width))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import with_line_amounts
-from ledgerline.operators.dense_keys import dense_number, padded_code
+from ledgerline.operators.dense_keys import assign_keys
 from ledgerline.operators.merge import upsert
 from ledgerline.sources import storage
 from ledgerline.sources.calendar import calendar_from_bounds
@@ -117,8 +117,7 @@ def assign_surrogate_keys(star: Star) -> DataFrame:
     Numbers wider than six digits are written in full. The numbering runs in
     parallel (:func:`ledgerline.operators.dense_keys.dense_number`).
     """
-    numbered = dense_number(star.products.select("product_id", "sku"), "sku", "new_id")
-    out = numbered.withColumn("code", padded_code("SKU", F.col("new_id")))
+    out = assign_keys(star.products.select("product_id", "sku"), "sku", "SKU", id_col="new_id")
     return conform(out, "product_id bigint, new_id bigint, code string")
 
 
