@@ -178,3 +178,21 @@ def test_forecast_beats_last_quarter_over_held_out_quarters(spark, root):
             model_error += abs(r.forecast_revenue - actual)
             naive_error += abs(r.last_quarter_revenue - actual)
     assert model_error < naive_error
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize(
+    "name",
+    ["approx_distinct_customers_by_region_month", "approx_order_value_percentiles", "customer_churn_model",
+     "revenue_forecast_by_country", "publish_reporting_views"],
+)
+def test_reports_without_sql_run_on_odd_and_small_tables(spark, root, name, folder):
+    from ledgerline import jobs
+
+    df = getattr(jobs, name)(spark, os.path.join(root, folder))
+    rows = df.collect()
+    assert rows
+    key = df.columns[0]
+    if name != "publish_reporting_views":
+        keys = [r[key] for r in rows] if name != "approx_distinct_customers_by_region_month" else [tuple(r[:3]) for r in rows]
+        assert len(keys) == len(set(keys))
