@@ -18,6 +18,7 @@ from ledgerline.plans import (
     analytics,
     approx,
     corrected,
+    coverage,
     hierarchy,
     kpis,
     loading,
@@ -175,6 +176,7 @@ category_tree_rollup = on_star(hierarchy.category_tree_rollup)
 customer_churn_model = on_star(models.customer_churn_model)
 revenue_forecast_by_country = on_star(models.revenue_forecast_by_country)
 
-# Promotion uplift and cohort retention.
+# Promotion uplift, cohort retention and territory coverage.
 promotion_uplift = on_star(promotions.promotion_uplift)
 cohort_retention = on_star(promotions.cohort_retention)
+rep_territory_coverage = on_star(coverage.rep_territory_coverage)
