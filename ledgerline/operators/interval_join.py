@@ -10,7 +10,6 @@ never a nested loop over all pairs.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def contains(point: Column, start: Column, end: Column, open_end: bool = False) -> Column:
