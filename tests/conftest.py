@@ -22,6 +22,10 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     session = builder.getOrCreate()
     if not session.sparkContext.getCheckpointDir():
