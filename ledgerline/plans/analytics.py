@@ -168,7 +168,7 @@ def _rank_in_region(df: DataFrame) -> DataFrame:
 
 
 def rep_rank_in_region(star: Star, as_of: str = "2025-12-31") -> DataFrame:
-    """Rank reps in their region by current-quarter attainment, as the published query computes it.
+    """Rank reps in their region by current-quarter attainment, by the default definition.
 
     Quotas pair with reps on the rep alone, so the quarter's revenue is
     multiplied by the rep's number of quota rows (of any period) and the

@@ -1,6 +1,6 @@
 """Corrected KPI and view definitions: every line, return and quota row counted once.
 
-The published definitions pair rows in ways that over-count (see
+The default definitions pair rows in ways that over-count (see
 :mod:`ledgerline.plans.kpis` and :mod:`ledgerline.plans.views`). These
 versions match each return to its own line, sum a quota row's sales before
 comparing, and count the company quota of a quarter once.

@@ -1,6 +1,6 @@
 """Revenue, margin, order-value, return-rate and quota KPIs, with their aggregate filters.
 
-Several of these keep the published definitions even where they pair rows
+Several of these keep their default definitions even where they pair rows
 in a way that weights them unevenly (a line with k returns counted k times,
 a quota counted once per sold line); each docstring says so. The pairs are
 never materialised: the per-pair sums are computed from per-group counts.
@@ -108,7 +108,7 @@ def _line_return_pairs(star: Star) -> DataFrame:
 def product_return_rate(star: Star) -> DataFrame:
     """Returned units as a percentage of sold units per product name, on line-return pairs.
 
-    A line with k returns adds its sold quantity k times, as the published
+    A line with k returns adds its sold quantity k times, as the default
     query does; 0 for names without returns, NULL when nothing was sold.
     """
     out = (

@@ -1,11 +1,11 @@
-"""The three-tier reporting views: base (B), summary (S) and report (R).
+"""The three-tier reporting views: base, summary and report.
 
 The base views define scope: a sales row is a distinct order line whose
 order, customer, customer region, rep, product and category all exist; a
 return row is a distinct return whose line exists.
 
-The summary and report views keep the business definitions of the
-published views, including their join fan-out (a region-month paired with
+The summary and report views keep their default definitions, including
+the join fan-out (a region-month paired with
 every rep's quota row, a customer's lines paired with every return of the
 same order). The fan-out is computed from per-group counts rather than by
 materialising the pairs: ``sum over pairs`` equals ``group sum x partner
@@ -319,7 +319,7 @@ def _quarter_quota(star: Star) -> DataFrame:
 
 
 def vw_sales_executive_summary(star: Star) -> DataFrame:
-    """Region-month summary against the company quota of its quarter, as the published view computes it.
+    """Region-month summary against the company quota of its quarter, by the default definition.
 
     Each region-month pairs with every rep's quota row of its quarter, so
     revenue, margin and order count are multiplied by the number of those
