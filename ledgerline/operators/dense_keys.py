@@ -23,11 +23,13 @@ _POSITION_BITS = 33
 
 def dense_number(df: DataFrame, order_col: str, out: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1, 2, 3 ... in ascending ``order_col`` (values must be unique and non-NULL)."""
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     mid = F.monotonically_increasing_id()
+    key = F.col(order_col).asc()
+    # Without a fixed count, adaptive execution sizes the range partitions to the data
+    # (merging only neighbouring ranges, so the order is kept).
+    ranged = df.repartitionByRange(num_partitions, key) if num_partitions else df.repartitionByRange(key)
     local = (
-        df.repartitionByRange(n, F.col(order_col).asc())
-        .sortWithinPartitions(order_col)
+        ranged.sortWithinPartitions(order_col)
         .withColumn("_mid", mid)
         .withColumns(
             {

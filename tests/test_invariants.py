@@ -134,3 +134,24 @@ def test_distributed_rank_equals_window_rank(spark, partitions):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     means = {(r.g, r.m) for r in group_mean(df, ["g"], "v", "m").select("g", "m").distinct().collect()}
     assert means == {(r.g, r.m) for r in df.groupBy("g").agg(F.avg("v").alias("m")).collect()}
+
+
+def test_rank_and_numbering_with_adaptive_partition_counts(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.ranking import rank_within
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        # Made-up rows: a dominant group with frequent ties.
+        df = spark.createDataFrame([("big" if i % 5 else "small", float(i % 23)) for i in range(3000)], "g string, v double")
+        got = sorted(map(tuple, rank_within(df, ["g"], "v", "r").collect()))
+        w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+        assert got == sorted(map(tuple, df.withColumn("r", F.rank().over(w)).collect()))
+        keys = spark.range(5000).select((F.col("id") * 7919 % 5003).cast("string").alias("k")).distinct()
+        numbered = sorted((r.n, r.k) for r in dense_number(keys, "k", "n").collect())
+        assert [n for n, _ in numbered] == list(range(1, len(numbered) + 1))
+        assert [k for _, k in numbered] == sorted(k for _, k in numbered)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
