@@ -7,9 +7,11 @@ whatever order and batch size it arrives.
 * Re-sent rows are dropped by key (``line_item_id``, ``return_id``) with a
   streaming de-duplication whose state lives in the checkpoint, so a copy
   arriving any number of batches later is still recognised. No watermark
-  bounds that state, because copies may arrive arbitrarily late; on a
-  cluster use the RocksDB state store so the state spills to local disk
-  and is snapshotted to the checkpoint folder.
+  bounds that state by default, because copies may arrive arbitrarily late;
+  on a cluster use the RocksDB state store so the state spills to local
+  disk and is snapshotted to the checkpoint folder. A ``resend_horizon``
+  bounds the state to the keys of that horizon, for sources whose re-sends
+  are known to arrive within it.
 * Late rows are never dropped: the aggregation has no watermark either, and
   its state (one row per day and country, or month and reason) stays small.
 * Results are written per micro-batch with ``foreachBatch``, replacing the
@@ -55,7 +57,26 @@ def table_stream(
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def daily_revenue(lines: DataFrame, star: Star) -> DataFrame:
+def drop_resent(stream: DataFrame, key: str, resend_horizon: str | None = None) -> DataFrame:
+    """Keep the first arrival of each ``key``.
+
+    By default every key ever seen stays in the de-duplication state, so a
+    copy is recognised however late it arrives. With ``resend_horizon`` (for
+    example ``"7 days"``) the rows are stamped with their arrival time and a
+    copy is recognised only when it arrives within that horizon of the first;
+    the state then holds only the keys of the last horizon.
+    """
+    if resend_horizon is None:
+        return stream.dropDuplicates([key])
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", resend_horizon)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_arrived")
+    )
+
+
+def daily_revenue(lines: DataFrame, star: Star, resend_horizon: str | None = None) -> DataFrame:
     """Net and distinct line count per order day and customer country, from a (streaming) line frame.
 
     Lines are de-duplicated by id before they meet the lookup tables; a line
@@ -68,17 +89,17 @@ def daily_revenue(lines: DataFrame, star: Star) -> DataFrame:
         .select("order_id", "order_date", "country")
     )
     return (
-        lines.dropDuplicates(["line_item_id"])
+        drop_resent(lines, "line_item_id", resend_horizon)
         .join(lookup, "order_id")
         .groupBy("order_date", "country")
         .agg(F.sum(net()).alias("net_revenue"), F.count(F.lit(1)).alias("line_count"))
     )
 
 
-def returns_by_month(returns: DataFrame) -> DataFrame:
+def returns_by_month(returns: DataFrame, resend_horizon: str | None = None) -> DataFrame:
     """Distinct returns, units and value (NULL amount as 0) per return month and reason."""
     return (
-        returns.dropDuplicates(["return_id"])
+        drop_resent(returns, "return_id", resend_horizon)
         .groupBy(month_start("return_date").alias("month"), "reason")
         .agg(
             F.count(F.lit(1)).alias("return_count"),
@@ -117,22 +138,24 @@ def run_to_table(aggregate: DataFrame, output: str, checkpoint: str, ddl: str, n
 
 
 def streaming_daily_revenue(
-    star: Star, root: str, target: str, max_files_per_trigger: int | None = None
+    star: Star, root: str, target: str, max_files_per_trigger: int | None = None,
+    resend_horizon: str | None = None,
 ) -> DataFrame:
     """Stream the lines table below ``root`` into net revenue per order day and country under ``target``."""
     lines = table_stream(star.spark, root, "fact_order_line_items", max_files_per_trigger)
     return run_to_table(
-        daily_revenue(lines, star), f"{target}/result", f"{target}/checkpoint", DAILY_REVENUE,
+        daily_revenue(lines, star, resend_horizon), f"{target}/result", f"{target}/checkpoint", DAILY_REVENUE,
         "streaming_daily_revenue",
     )
 
 
 def streaming_returns_by_month(
-    star: Star, root: str, target: str, max_files_per_trigger: int | None = None
+    star: Star, root: str, target: str, max_files_per_trigger: int | None = None,
+    resend_horizon: str | None = None,
 ) -> DataFrame:
     """Stream the returns table below ``root`` into returns per month and reason under ``target``."""
     returns = table_stream(star.spark, root, "fact_returns", max_files_per_trigger)
     return run_to_table(
-        returns_by_month(returns), f"{target}/result", f"{target}/checkpoint", RETURNS_BY_MONTH,
+        returns_by_month(returns, resend_horizon), f"{target}/result", f"{target}/checkpoint", RETURNS_BY_MONTH,
         "streaming_returns_by_month",
     )

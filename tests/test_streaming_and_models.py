@@ -196,3 +196,15 @@ def test_reports_without_sql_run_on_odd_and_small_tables(spark, root, name, fold
     if name != "publish_reporting_views":
         keys = [r[key] for r in rows] if name != "approx_distinct_customers_by_region_month" else [tuple(r[:3]) for r in rows]
         assert len(keys) == len(set(keys))
+
+
+def test_bounded_resend_horizon_matches_when_copies_arrive_within_it(spark, root):
+    table = "fact_returns"
+    folder, shuffled = _staged(spark, root, table, 3)
+    for part in (0, 1, 2, 1):
+        _write_part(shuffled, folder, table, part)
+    star = read_star(spark, folder)
+    result = revenue.streaming_returns_by_month(
+        star, folder, tempfile.mkdtemp(prefix="run-"), max_files_per_trigger=1, resend_horizon="1 day"
+    )
+    assert_matches_sql(result, folder, sql_for("streaming_returns_by_month"))
