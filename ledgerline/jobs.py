@@ -153,6 +153,7 @@ assign_surrogate_keys = on_star(loading.assign_surrogate_keys)
 quota_grid = on_star(loading.quota_grid)
 cap_customer_lines = writing(loading.cap_customer_lines, "cap_customer_lines")
 derive_full_returns = writing(loading.derive_full_returns, "derive_full_returns")
+sample_returns_per_category = on_star(loading.sample_returns_per_category)
 
 
 def streaming(run: Callable[..., DataFrame], name: str) -> Job:

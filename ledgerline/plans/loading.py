@@ -237,3 +237,37 @@ def merge_order_lines(target_root: str, batch: DataFrame) -> DataFrame:
     incoming = conform(with_line_amounts(batch), LINE_AMOUNTS)
     path = storage.write_new_version(upsert(current, incoming, "line_item_id"), target_root)
     return conform(spark.read.parquet(path), LINE_AMOUNTS)
+
+
+def sample_returns_per_category(
+    star: Star, seed: int = 0, lag_days: int = 7, reason: str = "Category Sample"
+) -> DataFrame:
+    """One sample return per product category: a line picked by a seeded hash, unless already returned.
+
+    Per category, the distinct line (of an existing order and product) with
+    the smallest md5 of ``seed:line_item_id`` is picked; a picked line that
+    already has a return is skipped, so a category may get none. Each sample
+    returns one unit, dated ``lag_days`` after the order, credited at one
+    unit's net rounded half up to cents. The pick is a plain aggregate
+    (``min_by``), so a large category never gathers in one task.
+    """
+    rank_key = F.struct(
+        F.md5(F.concat(F.lit(f"{seed}:"), F.col("line_item_id").cast("string"))), F.col("line_item_id")
+    )
+    picked = (
+        star.lines.join(star.orders.select("order_id", "order_date"), "order_id")
+        .join(star.products.select("product_id", "category_id"), "product_id")
+        .groupBy("category_id")
+        .agg(F.min_by(F.struct("line_item_id", "order_date", "unit_price", "discount"), rank_key).alias("p"))
+        .select("p.*")
+    )
+    out = picked.join(star.returns.select("line_item_id"), "line_item_id", "left_anti").select(
+        "line_item_id",
+        F.date_add(F.col("order_date"), lag_days).alias("return_date"),
+        F.lit(1).alias("quantity"),
+        F.round(F.col("unit_price") * (F.lit(1) - F.col("discount")), 2).alias("return_amount"),
+        F.lit(reason).alias("reason"),
+    )
+    return conform(
+        out, "line_item_id bigint, return_date date, quantity int, return_amount decimal(12,2), reason string"
+    )
