@@ -431,17 +431,17 @@ def vw_rep_performance_scorecard(star: Star, as_of: str = "2025-12-31") -> DataF
     s8 = vw_summary_rep_period(star)
     s9 = vw_summary_quota_quarter(star)
     in_year = F.col("year") == year
-    current = (
-        s8.groupBy("sales_rep_id")
-        .agg(
-            F.sum(F.when(in_year, F.col("revenue"))).alias("revenue_ytd"),
-            F.sum(F.when(in_year & (F.col("quarter") == quarter), F.col("revenue"))).alias("revenue_qtd"),
-        )
-    )
+    # A rep has at most one row per customer region and quarter, so this window stays small.
+    per_rep = Window.partitionBy("sales_rep_id")
     joined = (
         s8.join(s9, ["sales_rep_id", "year", "quarter"], "left")
-        .join(current, "sales_rep_id")
-        .withColumn("attainment_pct", percent(F.col("revenue"), F.col("quota_amount")))
+        .withColumns(
+            {
+                "revenue_ytd": F.sum(F.when(in_year, F.col("revenue"))).over(per_rep),
+                "revenue_qtd": F.sum(F.when(in_year & (F.col("quarter") == quarter), F.col("revenue"))).over(per_rep),
+                "attainment_pct": percent(F.col("revenue"), F.col("quota_amount")),
+            }
+        )
     )
     out = rank_within(joined, ["region_name", "year", "quarter"], "revenue", "rank_in_region")
     return conform(out, REP_SCORECARD)
