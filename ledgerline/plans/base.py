@@ -8,8 +8,9 @@ Design rules used throughout:
   customer, rep or region, so hot customers or reps are met by partial
   (map-side) aggregation rather than by one overloaded join task.
 * Only the fixed dimensions (regions, categories) and one-row frames carry
-  broadcast hints. Growing dimensions are left to Spark's size-checked
-  automatic broadcast, with sort-merge and adaptive skew handling beyond it.
+  broadcast hints, and they are joined after the growing dimensions. Growing
+  dimensions are left to Spark's size-checked automatic broadcast, with
+  sort-merge and adaptive skew handling beyond it.
 """
 
 from __future__ import annotations
@@ -69,12 +70,6 @@ def enriched_orders(star: Star) -> DataFrame:
     return with_customer(orders, star, "country", "region_name", customer_cols=("customer_name", "tier"))
 
 
-def product_catalog(star: Star) -> DataFrame:
-    """Products whose category exists, with the category name (a product-grain frame)."""
-    return with_product(star.products.select("product_id"), star, "sku", "product_name", "unit_cost",
-                        category_cols=("category_name",))
-
-
 def scoped_lines(star: Star) -> DataFrame:
     """Distinct lines in the base sales scope, with order, customer, rep and product attributes.
 

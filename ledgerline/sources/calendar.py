@@ -55,14 +55,3 @@ def build_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date
         F.lit(start).cast("date").alias("start"), F.lit(end).cast("date").alias("end")
     )
     return calendar_from_bounds(bounds)
-
-
-def whole_years_of(dates: DataFrame, date_cols: list[str]) -> DataFrame:
-    """One-row bounds: 1 January of the earliest year to 31 December of the latest year in ``date_cols``."""
-    lows = [F.min(c) for c in date_cols]
-    highs = [F.max(c) for c in date_cols]
-    lo, hi = F.least(*lows), F.greatest(*highs)
-    return dates.agg(
-        F.make_date(F.year(lo), F.lit(1), F.lit(1)).alias("start"),
-        F.make_date(F.year(hi), F.lit(12), F.lit(31)).alias("end"),
-    )
