@@ -112,10 +112,18 @@ def vw_base_sales(star: Star) -> DataFrame:
 
 
 def vw_base_returns(star: Star) -> DataFrame:
-    """Each distinct return whose line exists, with the line's product, order and sold quantity."""
-    lines = star.line_keys.withColumnRenamed("quantity", "sold_quantity")
+    """Each distinct return whose line exists, with the line's product, order and sold quantity.
+
+    Copies of a line are identical, so returns meet the raw lines and the
+    joined rows are de-duplicated afterwards: the de-duplication then covers
+    the returned lines only, not every line, and runs on the join's
+    partitioning.
+    """
+    lines = star.raw("fact_order_line_items").select(
+        "line_item_id", "order_id", "product_id", F.col("quantity").alias("sold_quantity")
+    )
     rets = star.returns.withColumnRenamed("quantity", "returned_quantity")
-    return conform(rets.join(lines, "line_item_id"), BASE_RETURNS)
+    return conform(rets.join(lines, "line_item_id").distinct(), BASE_RETURNS)
 
 
 # ------------------------------------------------------------- summary tier
