@@ -1,4 +1,4 @@
-"""Every report's physical plan stays in the JVM, pairs no large inputs and broadcasts no fact table."""
+"""Every report's physical plan stays in the JVM, pairs no large inputs, and hints broadcasts only for bounded sides."""
 
 from __future__ import annotations
 
@@ -45,9 +45,23 @@ def test_every_report_is_checked():
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_plan_shape(spark, root, name):
-    df = getattr(jobs, name)(spark, os.path.join(root, "sf0.01"))
-    plan = df._jdf.queryExecution().sparkPlan().treeString()
+    # Automatic broadcasts off: every broadcast left comes from a hint in the reports, and each
+    # hinted side must be a fixed dimension or an aggregate (one row, per quarter, per region).
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, os.path.join(root, "sf0.01"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct"):
         assert node not in plan, node
     for sub in _broadcast_subtrees(plan):
-        assert not any(t in sub for t in FACTS), sub
+        if any(t in sub for t in FACTS):
+            assert "HashAggregate" in sub or "ObjectHashAggregate" in sub or "SortAggregate" in sub, sub
+
+
+def test_detector_sees_broadcasts(spark, root):
+    df = jobs.vw_summary_sales(spark, os.path.join(root, "sf0.01"))
+    subtrees = _broadcast_subtrees(df._jdf.queryExecution().executedPlan().toString())
+    assert any("dim_regions" in sub for sub in subtrees)
