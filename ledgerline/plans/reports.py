@@ -26,8 +26,8 @@ ORDER_SUMMARY = (
 def order_summary(star: Star) -> DataFrame:
     """One row per distinct line whose order, customer, region, rep and product all exist.
 
-    Orders are enriched at order grain first (customer, region, rep), then
-    meet the lines on order_id.
+    Orders are enriched at order grain first (customer, region, rep); lines
+    meet their product first and then the enriched orders on order_id.
     """
     reps = star.reps.select(
         "sales_rep_id", "employee_code", F.col("full_name").alias("sales_rep_name")
@@ -40,8 +40,8 @@ def order_summary(star: Star) -> DataFrame:
     )
     prods = star.products.select("product_id", "sku", "product_name", "category_id")
     out = (
-        star.lines.join(orders, "order_id")
-        .join(prods, "product_id")
+        star.lines.join(prods, "product_id")
+        .join(orders, "order_id")
         .withColumns({"total_price": gross(), "discount_amount": discount_amount(), "net_price": net()})
     )
     return conform(out, ORDER_SUMMARY)
