@@ -53,8 +53,11 @@ def _span_digests(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataF
         texts = F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter(spans, lambda s: s["kind"].isin(*kinds))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    counts = [count(k) for k in kinds]
     digest = F.sha2(written(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, written(F.col(spans)).alias("spans"))
 
