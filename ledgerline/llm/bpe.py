@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,13 @@ from tokenizers import Tokenizer, models
 from ledgerline.llm.texts import prepare_workers
 
 #: Fragments a worker remembers before it starts afresh; this bounds memory, not results.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
+#: The first combining character; letters before it are normalised already.
+COMBINING = "\u0300"
+#: How byte-level vocabularies write each byte: visible characters as themselves, others from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
+SYMBOLS = [chr(b) if b in _VISIBLE else chr(256 + _HIDDEN.index(b)) for b in range(256)]
 
 
 class _Remembered(dict):
@@ -56,52 +63,64 @@ class FragmentCodec:
         model = described["model"]
         self.suffix = model.get("end_of_word_suffix") or ""
         vocab = model["vocab"]
-        self.pairs = {pair for token in vocab for pair in self._pairs(token)}
+        tokens = [(t.removesuffix(self.suffix), t.endswith(self.suffix)) for t in vocab]
+        #: Neighbouring symbols held by some token, inside it and at a word's end.
+        self.inside = {p for t, ends in tokens for p in zip(t, t[1:-1] if ends else t[1:])}
+        self.at_end = {(t[-2], t[-1]) for t, ends in tokens if ends and len(t) > 1}
         blank = "Ġ"  # how byte-level vocabularies write a blank
-        if model["type"] != "BPE" or not self.suffix or any(blank in a + b for a, b in self.pairs):
+        if model["type"] != "BPE" or not self.suffix or any(blank in p for p in self.inside | self.at_end):
             raise ValueError("needs a BPE vocabulary with word ends and without white space")
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.inner = models.BPE(vocab=vocab, merges=merges)
         self.added = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        #: Whether words are lower-cased and runs of letters kept together, so that plain words need no splitter.
+        self.plain = self._words("AÉz,") == ["aÃ©z", ","]
         self.chunks = _Remembered(self._encode_chunk)
         self.fragments = _Remembered(self._encode_fragment)
 
-    def _symbols(self, token: str) -> list[str]:
-        if token.endswith(self.suffix) and token != self.suffix:
-            token = token.removesuffix(self.suffix)
-            return [*token[:-1], token[-1] + self.suffix]
-        return list(token)
-
-    def _pairs(self, token: str):
-        symbols = self._symbols(token)
-        return zip(symbols, symbols[1:])
+    def _words(self, text: str) -> list[str]:
+        normalizer = self.tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def split(self, word: str) -> list[tuple[str, bool]]:
         """Cut a word at each pair no token holds; with each fragment, whether it ends the word."""
-        symbols = [*word[:-1], word[-1] + self.suffix]
-        cuts = [i for i in range(1, len(symbols)) if (symbols[i - 1], symbols[i]) not in self.pairs]
-        edges = [0, *cuts, len(word)]
+        last = len(word) - 1
+        if self.inside.issuperset(zip(word, word[1:-1])) and (last < 1 or (word[-2], word[-1]) in self.at_end):
+            return [(word, True)]
+        held = [(word[i - 1], word[i]) in (self.at_end if i == last else self.inside) for i in range(1, len(word))]
+        edges = [0, *(i for i, whole in enumerate(held, 1) if not whole), len(word)]
         return [(word[a:b], b == len(word)) for a, b in zip(edges, edges[1:])]
 
     def _encode_fragment(self, fragment: tuple[str, bool]) -> bytes:
         text, ends_word = fragment
         model = self.tokenizer.model if ends_word else self.inner
-        return np.array([t.id for t in model.tokenize(text)], "<u4").tobytes()
+        return array("I", [t.id for t in model.tokenize(text)]).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        fragments = self.split(word)
+        if len(fragments) == 1:
+            return self._encode_fragment(fragments[0])
+        return b"".join(map(self.fragments.__getitem__, fragments))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         """Ids of a stretch of text without ASCII white space."""
-        out = []
         text = chunk.decode()
+        if self.plain:
+            lower = text.lower()
+            if lower.isalpha() and (text.isascii() or max(text) < COMBINING):
+                return self._encode_word("".join(map(SYMBOLS.__getitem__, lower.encode())))
+            # Between a letter and a closing mark lies a certain cut.
+            if text[-1] in ".,;:!?" and text[:-1].isalpha():
+                return self.chunks[chunk[:-1]] + self.chunks[chunk[-1:]]
+        out = []
         for part in self.added_pattern.split(text) if self.added_pattern else [text]:
             if part in self.added:
-                out.append(np.array([self.added[part]], "<u4").tobytes())
+                out.append(array("I", [self.added[part]]).tobytes())
             elif part:
-                if self.tokenizer.normalizer:
-                    part = self.tokenizer.normalizer.normalize_str(part)
-                for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part):
-                    out += [self.fragments[f] for f in self.split(word)]
+                out += map(self._encode_word, self._words(part))
         return b"".join(out)
 
     def encode(self, text: str | None) -> bytes:
@@ -134,7 +153,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", out: str =
     def encoded(texts: pd.Series) -> pd.Series:
         return texts.map(codec(spec.value).encode)
 
-    return docs.withColumn(out, encoded(F.col(text)))
+    # Declared nondeterministic so that Spark does not encode again for each use of the ids.
+    return docs.withColumn(out, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
