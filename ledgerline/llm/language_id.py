@@ -67,24 +67,31 @@ class LanguageModel:
         return names, scores
 
 
-def fit(presence: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Kernel ridge regression on presence vectors; the first rows of each language become landmarks."""
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    """Presence vectors from packed bits, scaled as in :func:`ngram_presence`."""
+    blocks = np.unpackbits(bits, axis=1).reshape(len(bits), len(LENGTHS), WIDTH).astype(np.float32)
+    blocks /= np.sqrt(np.maximum(1.0, blocks.sum(axis=2, keepdims=True)))
+    return blocks.reshape(len(bits), -1)
+
+
+def fit(bits: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Kernel ridge regression on packed presence vectors; the first rows of each language become landmarks."""
     names = sorted(set(languages))
     wanted = -(-landmarks // len(names))
     chosen = [i for n in names for i in [j for j, x in enumerate(languages) if x == n][:wanted]]
-    marks = presence[chosen].astype(np.float64) / len(LENGTHS)
-    values, vectors = np.linalg.eigh(marks @ presence[chosen].T)
-    good = values > values.max() * 1e-8
-    root = vectors[:, good] / np.sqrt(values[good])
-    described = presence @ (marks.T @ root)
-    described = np.hstack([described, np.ones((len(described), 1))])
-    wanted_scores = np.array([[x == n for n in names] for x in languages], np.float64)
+    marks = _unpacked(bits[chosen])
+    values, vectors = np.linalg.eigh((marks @ marks.T / len(LENGTHS)).astype(np.float64))
+    good = values > values.max() * 1e-6
+    to_landmarks = (marks.T @ (vectors[:, good] / np.sqrt(values[good]) / len(LENGTHS))).astype(np.float32)
+    described = np.vstack([_unpacked(bits[i : i + 256]) @ to_landmarks for i in range(0, len(bits), 256)])
+    described = np.hstack([described, np.ones((len(described), 1))]).astype(np.float64)
+    truth = np.array([[x == n for n in names] for x in languages], np.float64)
     # Languages count alike, whatever their share of the sample.
-    weight = (1.0 / wanted_scores.sum(axis=0))[wanted_scores.argmax(axis=1)][:, None] * len(described) / len(names)
+    weight = (len(truth) / len(names) / truth.sum(axis=0))[truth.argmax(axis=1)][:, None]
     gram = described.T @ (weight * described) + ridge * len(described) * np.eye(described.shape[1])
-    solved = np.linalg.solve(gram, described.T @ (weight * wanted_scores))
-    weights = marks.T @ root @ solved[:-1]
-    return LanguageModel(tuple(names), weights.astype(np.float32), solved[-1].astype(np.float32))
+    solved = np.linalg.solve(gram, described.T @ (weight * truth))
+    weights = to_landmarks @ solved[:-1].astype(np.float32)
+    return LanguageModel(tuple(names), weights, solved[-1].astype(np.float32))
 
 
 def train(
@@ -116,10 +123,8 @@ def train(
     if sample.empty:
         return None
     sample = sample.sort_values(["id", "bits"], kind="stable")
-    bits = np.unpackbits(np.frombuffer(b"".join(sample["bits"]), np.uint8).reshape(len(sample), -1), axis=1)
-    blocks = bits.reshape(len(sample), len(LENGTHS), WIDTH).astype(np.float32)
-    blocks /= np.sqrt(np.maximum(1.0, blocks.sum(axis=2, keepdims=True)))
-    return fit(blocks.reshape(len(sample), -1), sample["lang"].tolist())
+    bits = np.frombuffer(b"".join(sample["bits"]), np.uint8).reshape(len(sample), -1)
+    return fit(bits, sample["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
