@@ -150,6 +150,7 @@ load_star_schema = writing(loading.load_star_schema, "load_star_schema")
 write_star_tables = writing(loading.write_star_tables, "write_star_tables", mode="replace")
 line_amounts = on_star(loading.line_amounts)
 assign_surrogate_keys = on_star(loading.assign_surrogate_keys)
+round_robin_assign = on_star(loading.round_robin_assign)
 quota_grid = on_star(loading.quota_grid)
 cap_customer_lines = writing(loading.cap_customer_lines, "cap_customer_lines")
 derive_full_returns = writing(loading.derive_full_returns, "derive_full_returns")

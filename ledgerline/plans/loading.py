@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import with_line_amounts
-from ledgerline.operators.dense_keys import assign_keys
+from ledgerline.operators.dense_keys import assign_keys, dense_number
 from ledgerline.operators.merge import upsert
 from ledgerline.sources import storage
 from ledgerline.sources.calendar import calendar_from_bounds
@@ -75,10 +75,10 @@ def load_star_schema(star: Star, target: str) -> DataFrame:
     parts = []
     for name, df in tables.items():
         path = f"{target}/{name}"
-        writer = df.write.mode("overwrite")
         if name == "fact_sales_orders":
-            writer = df.withColumn("order_year", F.year("order_date")).write.mode("overwrite").partitionBy("order_year")
-        writer.parquet(path)
+            storage.replacing(df.withColumn("order_year", F.year("order_date"))).partitionBy("order_year").parquet(path)
+        else:
+            storage.replacing(df).parquet(path)
         parts.append(_count_of(star, path, {"table_name": name}, df.schema))
     return conform(reduce(DataFrame.unionByName, parts), "table_name string, row_count bigint")
 
@@ -87,8 +87,8 @@ def write_star_tables(star: Star, target: str, mode: str = "replace") -> DataFra
     """Write the eleven de-duplicated tables to ``target``, replacing them or loading only empty targets.
 
     ``mode='replace'`` overwrites each table whole (action 'replaced').
-    ``mode='if_empty'`` writes a table whose target is absent, unfinished or
-    empty (action 'loaded') and leaves a table with rows untouched (action
+    ``mode='if_empty'`` writes a table whose target is absent or holds no
+    rows (action 'loaded') and leaves a table with rows untouched (action
     'skipped', with its existing row count).
     """
     if mode not in ("replace", "if_empty"):
@@ -99,12 +99,12 @@ def write_star_tables(star: Star, target: str, mode: str = "replace") -> DataFra
         path = f"{target}/{name}"
         action = "replaced"
         if mode == "if_empty":
-            has_rows = storage.committed(spark, path) and not (
+            has_rows = storage.exists(spark, path) and not (
                 spark.read.schema(SCHEMAS[name]).parquet(path).isEmpty()
             )
             action = "skipped" if has_rows else "loaded"
         if action != "skipped":
-            df.write.mode("overwrite").parquet(path)
+            storage.replacing(df).parquet(path)
         parts.append(_count_of(star, path, {"table_name": name, "action": action}, SCHEMAS[name]))
     return conform(
         reduce(DataFrame.unionByName, parts), "table_name string, action string, row_count bigint"
@@ -121,6 +121,21 @@ def assign_surrogate_keys(star: Star) -> DataFrame:
     return conform(out, "product_id bigint, new_id bigint, code string")
 
 
+def round_robin_assign(star: Star, start_date: str = "2022-01-01") -> DataFrame:
+    """Assign customers to reps in turn: customer number k goes to rep number (k mod reps) + 1.
+
+    Both are numbered 1, 2, 3 ... by ascending id, so reps get equally many
+    customers whatever the ids are. Without reps there are no rows.
+    """
+    reps = dense_number(star.reps.select("sales_rep_id"), "sales_rep_id", "_turn")
+    customers = dense_number(star.customers.select("customer_id"), "customer_id", "_number")
+    turn = F.col("_number") % max(1, star.reps.count()) + 1
+    out = customers.withColumn("_turn", turn).join(reps, "_turn").withColumns(
+        {"start_date": F.lit(start_date).cast("date"), "end_date": F.lit(None).cast("date")}
+    )
+    return conform(out, "customer_id bigint, sales_rep_id bigint, start_date date, end_date date")
+
+
 def quota_grid(star: Star, year: int = 2026, amount: float | Decimal = Decimal("100000.00")) -> DataFrame:
     """One quota row per rep and calendar quarter of ``year``, each of ``amount``."""
     quarters = F.broadcast(star.spark.range(1, 5).select(F.col("id").cast("int").alias("q")))

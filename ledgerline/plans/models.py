@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
 from ledgerline.plans.analytics import country_months
-from ledgerline.plans.base import order_sales
+from ledgerline.plans.base import order_totals
 from ledgerline.sources.star import Star
 
 CHURN_FEATURES = [
@@ -40,7 +40,7 @@ def _anchor(star: Star) -> DataFrame:
 
 
 def churn_features(star: Star, days_back: int = 0) -> DataFrame:
-    """Per customer with an order on or before the cutoff: history features at the cutoff.
+    """Per existing customer with an order on or before the cutoff: history features at the cutoff.
 
     The cutoff is ``days_back`` days before the latest order date. Features:
     recency and tenure in days, order counts (all, last 90 and 365 days),
@@ -49,7 +49,8 @@ def churn_features(star: Star, days_back: int = 0) -> DataFrame:
     anchor = _anchor(star).select(F.date_sub(F.col("_anchor"), days_back).alias("_cutoff"))
     cutoff = F.col("_cutoff")
     orders = (
-        order_sales(star, "customer_id", "order_date")
+        star.orders.select("order_id", "customer_id", "order_date")
+        .join(order_totals(star), "order_id", "left")
         .crossJoin(anchor)
         .filter(F.col("order_date") <= cutoff)
     )
@@ -72,7 +73,8 @@ def churn_features(star: Star, days_back: int = 0) -> DataFrame:
         .agg(F.sum("quantity").alias("_returned"))
     )
     return (
-        per_customer.join(returned, "customer_id", "left")
+        per_customer.join(star.customers.select("customer_id"), "customer_id")
+        .join(returned, "customer_id", "left")
         .withColumns(
             {
                 "avg_order_value": F.col("monetary") / F.col("frequency"),
@@ -140,18 +142,21 @@ def train_churn_model(star: Star, horizon_days: int = 180, holdout: float = 0.2)
 
 
 def customer_churn_model(star: Star, horizon_days: int = 180) -> DataFrame:
-    """Train on history up to the latest date minus the horizon, then score customers as of the latest date.
+    """Train on history up to the latest date minus the horizon, then score every customer as of the latest date.
 
     churn_probability is the model's probability that the customer places
     no order in the next ``horizon_days``; churn_risk bands it into high
     (>= 0.7), medium (>= 0.4) and low; holdout_auc is the model's area under
-    the ROC curve on customers held out of training.
+    the ROC curve on customers held out of training. A customer who never
+    ordered has no history to judge: frequency and monetary are 0, recency is
+    NULL, and the probability is 1.
     """
     fitted = train_churn_model(star, horizon_days)
     scored = fitted.model.transform(churn_features(star)).withColumn(
         "churn_probability", vector_to_array("probability")[1]
     )
-    out = scored.withColumns(
+    every = star.customers.select("customer_id").join(scored, "customer_id", "left")
+    out = every.fillna({"frequency": 0, "monetary": 0.0, "return_rate": 0.0, "churn_probability": 1.0}).withColumns(
         {
             "churn_risk": F.when(F.col("churn_probability") >= 0.7, "high")
             .when(F.col("churn_probability") >= 0.4, "medium")
@@ -173,15 +178,17 @@ FORECAST = (
 TREND_MIN_T = 2.0
 
 
-def monthly_history(star: Star, history_months: int = 36) -> DataFrame:
-    """Per country: monthly net with month index t, restricted to its last ``history_months`` months."""
-    series = country_months(star).withColumn("t", F.col("year") * 12 + F.col("month") - 1)
-    last = Window.partitionBy("country")
-    return (
-        series.withColumn("_last_t", F.max("t").over(last))
-        .filter(F.col("t") > F.col("_last_t") - history_months)
-        .withColumn("revenue", F.col("revenue").cast("double"))
+def monthly_history(star: Star) -> DataFrame:
+    """Revenue per country and month index t, from the first to the last month of all sales.
+
+    A month in which a country sold nothing counts as zero.
+    """
+    series = country_months(star).select(
+        "country", (F.col("year") * 12 + F.col("month") - 1).alias("t"), F.col("revenue").cast("double").alias("revenue")
     )
+    months = series.agg(F.explode(F.sequence(F.min("t"), F.max("t"))).alias("t"))
+    grid = series.select("country").distinct().crossJoin(F.broadcast(months))
+    return grid.join(series, ["country", "t"], "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
 
 
 def trend_fit(history: DataFrame) -> DataFrame:
@@ -206,24 +213,25 @@ def trend_fit(history: DataFrame) -> DataFrame:
             F.max("t").alias("last_t"),
         )
         .withColumn("slope", F.try_divide(F.col("sxy"), F.col("sxx")))
-        .withColumn("t_stat", F.when(n > 2, F.try_divide(F.col("slope"), se)))
+        .withColumn("slope_error", F.when(n > 2, se))
+        .withColumn("t_stat", F.try_divide("slope", "slope_error"))
     )
 
 
-def revenue_forecast_by_country(star: Star, history_months: int = 36, min_t: float = TREND_MIN_T) -> DataFrame:
-    """Forecast each country's net revenue for the calendar quarter after its last month of data.
+def revenue_forecast_by_country(star: Star, min_t: float = TREND_MIN_T) -> DataFrame:
+    """Forecast each country's net revenue for the calendar quarter after the last month of sales.
 
-    Model: the mean monthly revenue of the last ``history_months`` months,
-    plus a least-squares linear trend when the trend is significant
+    Model: the mean monthly revenue of the whole history, months without sales
+    included, plus a least-squares linear trend when the trend is significant
     (|t| >= ``min_t``); otherwise the level is flat. Bulk orders make the
     monthly series noisy, and a trend or seasonal term fitted to noise
     forecasts worse than the level alone. The quarter's forecast is the sum
-    of its three monthly forecasts.
+    of its three monthly forecasts, and never below zero.
     """
-    hist = monthly_history(star, history_months)
+    hist = monthly_history(star)
     fit = trend_fit(hist).withColumn(
         "used_slope",
-        F.when(F.abs(F.col("t_stat")) >= min_t, F.col("slope")).otherwise(F.lit(0.0)),
+        F.when(F.abs("slope") >= min_t * F.col("slope_error"), F.col("slope")).otherwise(F.lit(0.0)),
     )
     first_t = F.col("last_t") - F.col("last_t") % 3 + 3
     # Months first_t, first_t + 1 and first_t + 2: their mean offset from the history mean is first_t + 1 - mean_t.
@@ -237,7 +245,7 @@ def revenue_forecast_by_country(star: Star, history_months: int = 36, min_t: flo
     out = fit.join(recent, "country", "left").select(
         "country",
         F.make_date((first_t / 12).cast("int"), (first_t % 12 + 1).cast("int"), F.lit(1)).alias("quarter_start"),
-        forecast.alias("forecast_revenue"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
         F.col("used_slope").alias("monthly_trend"),
         F.col("t_stat").alias("trend_t_stat"),
         F.col("n").alias("history_months"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
+from ledgerline.sources import storage
 from ledgerline.sources.schema import SCHEMAS, TABLES
 from ledgerline.sources.star import Star
 
@@ -318,7 +319,7 @@ def quarantine_invalid_rows(star: Star, target: str) -> DataFrame:
         flagged = flag_rows(star, table).withColumn(
             "quality", F.when(F.size("broken_rules") > 0, "quarantined").otherwise("clean")
         )
-        flagged.write.mode("overwrite").partitionBy("quality").parquet(path)
+        storage.replacing(flagged).partitionBy("quality").parquet(path)
         first = SCHEMAS[table].fields[0].name
         parts.append(
             spark.read.schema(flagged.schema)

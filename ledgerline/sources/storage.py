@@ -17,7 +17,7 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -67,6 +67,11 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def replacing(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target whole, even where the session overwrites single partitions."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers of a versioned table, ascending."""
     found = []

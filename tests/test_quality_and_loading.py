@@ -13,6 +13,7 @@ from ledgerline.plans import loading, quality
 from ledgerline.plans.views import VIEWS, publish_reporting_views
 from ledgerline.sources import storage
 from ledgerline.sources.calendar import build_calendar
+from ledgerline.sources.schema import SCHEMAS
 from ledgerline.sources.star import read_star
 from tests.fixtures import D, M, basic_dims, make_star
 
@@ -113,6 +114,35 @@ def test_write_star_tables_is_rerun_safe(spark, root):
     assert first["fact_order_line_items"][1] == star.lines.count()
 
 
+def test_tables_with_rows_are_kept_without_a_success_marker(spark, root):
+    star = read_star(spark, os.path.join(root, "sf0.001"))
+    target = tempfile.mkdtemp(prefix="run-")
+    star.raw("dim_regions").limit(3).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{target}/dim_regions")
+    found = {r.table_name: (r.action, r.row_count) for r in loading.write_star_tables(star, target, "if_empty").collect()}
+    assert found["dim_regions"] == ("skipped", 3)
+
+
+def test_reload_replaces_all_years_where_the_session_overwrites_partitions(spark, root):
+    from ledgerline.sources.star import Star
+
+    star = read_star(spark, os.path.join(root, "sf0.001"))
+    target = tempfile.mkdtemp(prefix="run-")
+    frames = {name: star.raw(name) for name in SCHEMAS}
+    frames["fact_sales_orders"] = star.orders.filter("year(order_date) = 2023")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        loading.load_star_schema(star, target)
+        loading.load_star_schema(Star(spark, frames), target)
+    finally:
+        spark.conf.set(key, before)
+    years = spark.read.parquet(f"{target}/fact_sales_orders").select("order_year").distinct().collect()
+    assert [r.order_year for r in years] == [2023]
+
+
 def test_load_star_schema_partitions_orders_and_reruns(spark, root):
     star = read_star(spark, os.path.join(root, "sf0.001"))
     target = tempfile.mkdtemp(prefix="run-")

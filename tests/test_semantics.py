@@ -236,3 +236,19 @@ def test_unassigned_reps_ignore_start_dates(spark):
     ]
     star = make_star(spark, **basic_dims(reps=reps), rep_customer_assignments=assigns)
     assert sorted(r["sales_rep_id"] for r in rows(questions.unassigned_reps(star))) == [3, 4]
+
+
+def test_top_customers_of_a_country(spark):
+    # Customer 1 sells 500 in 2023 and 100 in 2024; customers 2 and 3 sell 200 each in 2024.
+    customers = [
+        {"customer_id": i, "customer_code": f"C{i}", "customer_name": f"Cust {i}", "region_id": 1, "credit_limit": M(1)}
+        for i in (1, 2, 3)
+    ]
+    orders = [order(1, "2023-05-01"), order(2, "2024-05-01"), order(3, "2024-06-01", 2), order(4, "2024-07-01", 3)]
+    lines = [line(1, 1, 5, 100), line(2, 2, 1, 100), line(3, 3, 2, 100), line(4, 4, 2, 100)]
+    star = make_star(
+        spark, **basic_dims(customers=customers), fact_sales_orders=orders, fact_order_line_items=lines
+    )
+    best = one(analytics.top_customer_per_country(star))
+    assert (best["customer_id"], best["revenue"], best["rn"]) == (2, 200, 1)
+    assert [r["customer_id"] for r in rows(analytics.top_n_customers_per_country(star).orderBy("rn"))] == [1, 2, 3]

@@ -18,6 +18,7 @@ from ledgerline.plans.reference_sql import sql_for
 from ledgerline.sources.star import read_star
 from ledgerline.streaming import revenue
 from tests.comparison import assert_matches_sql
+from tests.fixtures import D, M, make_star
 
 from ledgerline.sources.schema import TABLES
 
@@ -125,7 +126,10 @@ def test_churn_model_beats_chance_on_held_out_customers(star):
     assert fitted.holdout_auc > 0.6
     scores = models.customer_churn_model(star)
     rows = scores.collect()
-    assert len({r.customer_id for r in rows}) == len(rows) > 0
+    assert sorted(r.customer_id for r in rows) == sorted(r.customer_id for r in star.customers.collect())
+    ordered = {r.customer_id for r in star.orders.select("customer_id").distinct().collect()}
+    assert all((r.frequency > 0) == (r.customer_id in ordered) for r in rows)
+    assert all(r.churn_probability == 1.0 for r in rows if r.customer_id not in ordered)
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert {r.churn_risk for r in rows} <= {"high", "medium", "low"}
     assert rows[0].holdout_auc == pytest.approx(fitted.holdout_auc)
@@ -145,10 +149,35 @@ def test_forecast_matches_brute_force_least_squares(star):
         used = slope if abs(slope / se) >= models.TREND_MIN_T else 0.0
         start = int(t.max()) - int(t.max()) % 3 + 3
         expected = sum(y.mean() + used * (m - t.mean()) for m in range(start, start + 3))
-        assert r.forecast_revenue == pytest.approx(expected, rel=1e-6)
+        assert r.forecast_revenue == pytest.approx(max(0.0, expected), rel=1e-6)
         assert r.quarter_start.month in (1, 4, 7, 10)
 
 
+def _sales_star(spark, sales):
+    """One customer per country; ``sales`` maps (country, month) to revenue."""
+    countries = sorted({c for c, _ in sales})
+    orders = [{"order_id": i, "customer_id": countries.index(c), "order_date": D(f"{m}-10"), "order_date_id": D(f"{m}-10")}
+              for i, (c, m) in enumerate(sales)]
+    lines = [{"line_item_id": i, "order_id": i, "product_id": 1, "quantity": 1, "unit_price": M(v), "discount": M(0)}
+             for i, v in enumerate(sales.values())]
+    regions = [{"region_id": i, "country": c, "region_name": c, "territory": "North"} for i, c in enumerate(countries)]
+    customers = [{"customer_id": i, "customer_code": c, "customer_name": c, "region_id": i, "credit_limit": M(1)}
+                 for i, c in enumerate(countries)]
+    return make_star(spark, dim_regions=regions, dim_customers=customers, fact_sales_orders=orders,
+                     fact_order_line_items=lines)
+
+
+def test_forecast_counts_missing_months_and_never_falls_below_zero(spark):
+    months = [f"2024-{m:02d}" for m in range(1, 13)]
+    sales = {("Falling", m): 1200 - 109 * i for i, m in enumerate(months)}
+    sales |= {("Sparse", m): 600 for m in months[::4]}
+    found = {r.country: r for r in models.revenue_forecast_by_country(_sales_star(spark, sales)).collect()}
+    assert found["Falling"].forecast_revenue == 0.0
+    assert found["Sparse"].forecast_revenue == pytest.approx(3 * 150)
+    assert {r.quarter_start for r in found.values()} == {D("2025-01-01")}
+    assert {r.history_months for r in found.values()} == {12}
+
+
 def _without_orders_from(star, spark, first_day):
     from ledgerline.sources.schema import TABLES
     from ledgerline.sources.star import Star
@@ -165,7 +194,7 @@ def test_forecast_beats_last_quarter_over_held_out_quarters(spark, root):
 
     star = read_star(spark, os.path.join(root, "sf0.1"))
     monthly = {}
-    for r in models.monthly_history(star, 120).collect():
+    for r in models.monthly_history(star).collect():
         monthly[(r.country, r.t)] = r.revenue
     model_error = naive_error = 0.0
     for year, month in [(2024, 1), (2024, 4), (2024, 7), (2024, 10), (2025, 1), (2025, 4), (2025, 7), (2025, 10)]:
