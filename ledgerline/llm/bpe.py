@@ -26,8 +26,8 @@ from tokenizers import Tokenizer, models
 
 from ledgerline.llm.texts import prepare_workers
 
-#: Fragments a worker remembers before it starts afresh; this bounds memory, not results.
-REMEMBERED = 700_000
+#: Fragments a worker remembers before it drops those unused since the last time; this bounds memory, not results.
+REMEMBERED = 150_000
 #: The first combining character; letters before it are normalised already.
 COMBINING = "\u0300"
 #: How byte-level vocabularies write each byte: visible characters as themselves, others from U+0100 on.
@@ -37,21 +37,26 @@ SYMBOLS = [chr(b) if b in _VISIBLE else chr(256 + _HIDDEN.index(b)) for b in ran
 
 
 class _Remembered(dict):
-    """A dict that computes missing values and empties itself when full."""
+    """A dict that computes missing values and forgets those not asked for lately."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older: dict = {}
 
     def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value
 
 
-class FragmentCodec:
-    """Encodes and decodes like the tokenizer described by ``spec`` (its JSON text).
+class FragmentEncoder:
+    """Encodes like the tokenizer described by ``spec`` (its JSON text).
 
     Supports BPE vocabularies with an end-of-word suffix whose splitter drops
     white space. Added tokens found in a text become their own ids.
@@ -74,7 +79,6 @@ class FragmentCodec:
         self.inner = models.BPE(vocab=vocab, merges=merges)
         self.added = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         #: Whether words are lower-cased and runs of letters kept together, so that plain words need no splitter.
         self.plain = self._words("AÉz,") == ["aÃ©z", ","]
         self.chunks = _Remembered(self._encode_chunk)
@@ -127,8 +131,16 @@ class FragmentCodec:
         """Packed ids of a whole text (none for null or empty)."""
         return b"".join(map(self.chunks.__getitem__, (text or "").encode().split()))
 
+
+class Decoder:
+    """Decodes like the tokenizer described by ``spec``, special tokens included."""
+
+    def __init__(self, spec: str):
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+
     def decode(self, packed: bytes | None) -> str:
-        """Text of packed ids, special tokens included."""
+        """Text of packed ids (empty for null)."""
         ids = np.frombuffer(packed or b"", "<u4").tolist()
         if self.tokenizer.decoder is None:
             return " ".join(map(self.names.__getitem__, ids))
@@ -136,9 +148,15 @@ class FragmentCodec:
 
 
 @lru_cache(maxsize=1)
-def codec(spec: str) -> FragmentCodec:
-    """The codec of this process; workers keep it between tasks."""
-    return FragmentCodec(spec)
+def encoder(spec: str) -> FragmentEncoder:
+    """The encoder of this process; workers keep it between tasks."""
+    return FragmentEncoder(spec)
+
+
+@lru_cache(maxsize=1)
+def decoder(spec: str) -> Decoder:
+    """The decoder of this process."""
+    return Decoder(spec)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
@@ -151,7 +169,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", out: str =
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(codec(spec.value).encode)
+        return texts.map(encoder(spec.value).encode)
 
     # Declared nondeterministic so that Spark does not encode again for each use of the ids.
     return docs.withColumn(out, encoded.asNondeterministic()(F.col(text)))
@@ -163,7 +181,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", out:
 
     @F.pandas_udf("string")
     def decoded(packed: pd.Series) -> pd.Series:
-        return packed.map(codec(spec.value).decode)
+        return packed.map(decoder(spec.value).decode)
 
     return encoded.withColumn(out, decoded(F.col(ids)))
 

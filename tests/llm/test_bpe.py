@@ -1,4 +1,3 @@
-import os
 import random
 
 import numpy as np
@@ -25,9 +24,9 @@ def test_ids_and_text_equal_the_tokenizers_library(spark):
 
 
 def test_words_are_cut_where_no_token_holds_the_pair():
-    with open(os.path.join(tokenizer_file()), encoding="utf-8") as f:
-        codec = bpe.FragmentCodec(f.read())
-    fragments = codec.split("theqzxqvthe")
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        encoder = bpe.FragmentEncoder(f.read())
+    fragments = encoder.split("theqzxqvthe")
     assert "".join(text for text, _ in fragments) == "theqzxqvthe"
     assert len(fragments) > 1
     assert [ends for _, ends in fragments] == [False] * (len(fragments) - 1) + [True]
