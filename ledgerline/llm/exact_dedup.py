@@ -22,7 +22,8 @@ def ascii_lower(text: Column) -> Column:
     def lowered(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: (t or "").encode().lower().decode())
 
-    return lowered(text)
+    # Declared nondeterministic so that Spark does not run it a second time, in one more worker, to filter nulls.
+    return lowered.asNondeterministic()(text)
 
 
 def mark_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:
