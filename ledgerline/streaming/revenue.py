@@ -7,22 +7,21 @@ whatever order and batch size it arrives.
 * Re-sent rows are dropped by key (``line_item_id``, ``return_id``) with a
   streaming de-duplication whose state lives in the checkpoint, so a copy
   arriving any number of batches later is still recognised. No watermark
-  bounds that state by default, because copies may arrive arbitrarily late;
-  on a cluster use the RocksDB state store so the state spills to local
-  disk and is snapshotted to the checkpoint folder. A ``resend_horizon``
-  bounds the state to the keys of that horizon, for sources whose re-sends
-  are known to arrive within it.
-* Late rows are never dropped: the aggregation has no watermark either, and
-  its state (one row per day and country, or month and reason) stays small.
-* Results are written per micro-batch with ``foreachBatch``, replacing the
-  result table with the complete aggregate; a replayed batch rewrites the
-  same content, and a restart resumes from the checkpoint without loss or
-  double counting.
+  bounds that state, because copies may arrive arbitrarily late; on a cluster
+  use the RocksDB state store so the state spills to local disk and is
+  snapshotted to the checkpoint folder.
+* Each micro-batch writes the sums of its new rows to a folder of its own, so
+  a batch costs what it brings, a replayed batch replaces the same folder, and
+  a restart resumes from the checkpoint without loss or double counting.
+* The result adds up those sums. Lines are summed per order and meet the
+  orders only then, so a line that arrives before its order counts as soon as
+  the order is there.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,105 +56,74 @@ def table_stream(
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def drop_resent(stream: DataFrame, key: str, resend_horizon: str | None = None) -> DataFrame:
-    """Keep the first arrival of each ``key``.
-
-    By default every key ever seen stays in the de-duplication state, so a
-    copy is recognised however late it arrives. With ``resend_horizon`` (for
-    example ``"7 days"``) the rows are stamped with their arrival time and a
-    copy is recognised only when it arrives within that horizon of the first;
-    the state then holds only the keys of the last horizon.
-    """
-    if resend_horizon is None:
-        return stream.dropDuplicates([key])
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", resend_horizon)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrived")
-    )
+def order_sums(lines: DataFrame) -> DataFrame:
+    """Net and number of lines per order."""
+    return lines.groupBy("order_id").agg(F.sum(net()).alias("net_revenue"), F.count(F.lit(1)).alias("line_count"))
 
 
-def daily_revenue(lines: DataFrame, star: Star, resend_horizon: str | None = None) -> DataFrame:
-    """Net and distinct line count per order day and customer country, from a (streaming) line frame.
+def daily_revenue(sums: DataFrame, star: Star) -> DataFrame:
+    """Net and line count per order day and customer country, from sums per order.
 
-    Lines are de-duplicated by id before they meet the lookup tables; a line
-    counts when its order, customer and region exist.
+    An order counts when it, its customer and the region exist.
     """
-    lookup = (
-        star.orders.select("order_id", "order_date", "customer_id")
+    return (
+        sums.groupBy("order_id")
+        .agg(F.sum("net_revenue").alias("net_revenue"), F.sum("line_count").alias("line_count"))
+        .join(star.orders.select("order_id", "order_date", "customer_id"), "order_id")
         .join(star.customers.select("customer_id", "region_id"), "customer_id")
         .join(F.broadcast(star.regions.select("region_id", "country")), "region_id")
-        .select("order_id", "order_date", "country")
-    )
-    return (
-        drop_resent(lines, "line_item_id", resend_horizon)
-        .join(lookup, "order_id")
         .groupBy("order_date", "country")
-        .agg(F.sum(net()).alias("net_revenue"), F.count(F.lit(1)).alias("line_count"))
+        .agg(F.sum("net_revenue").alias("net_revenue"), F.sum("line_count").alias("line_count"))
     )
 
 
-def returns_by_month(returns: DataFrame, resend_horizon: str | None = None) -> DataFrame:
-    """Distinct returns, units and value (NULL amount as 0) per return month and reason."""
-    return (
-        drop_resent(returns, "return_id", resend_horizon)
-        .groupBy(month_start("return_date").alias("month"), "reason")
-        .agg(
-            F.count(F.lit(1)).alias("return_count"),
-            F.sum("quantity").alias("units_returned"),
-            F.sum(F.coalesce(F.col("return_amount"), F.lit(0))).alias("return_value"),
-        )
+def month_sums(returns: DataFrame) -> DataFrame:
+    """Returns, units and value (NULL amount as 0) per return month and reason."""
+    return returns.groupBy(month_start("return_date").alias("month"), "reason").agg(
+        F.count(F.lit(1)).alias("return_count"),
+        F.sum("quantity").alias("units_returned"),
+        F.sum(F.coalesce(F.col("return_amount"), F.lit(0))).alias("return_value"),
     )
 
 
-def _replace_table(output: str, ddl: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        conform(batch, ddl).coalesce(1).write.mode("overwrite").parquet(output)
-
-    return write
+def stream_sums(rows: DataFrame, key: str, sums: Callable[[DataFrame], DataFrame], target: str) -> DataFrame:
+    """Stream everything available now; return the sums of all batches so far, one row per group and batch.
 
+    The first arrival of each ``key`` counts, however late a copy comes.
+    """
 
-def run_to_table(aggregate: DataFrame, output: str, checkpoint: str, ddl: str, name: str) -> DataFrame:
-    """Run a streaming aggregate over everything available now, keeping ``output`` current.
+    def write(batch: DataFrame, number: int) -> None:
+        storage.replacing(sums(batch)).parquet(f"{target}/sums/batch={number}")
 
-    Returns the result table as written (empty with the declared columns if
-    no data has arrived yet).
-    """
-    spark = aggregate.sparkSession
     query = (
-        aggregate.writeStream.queryName(name)
-        .outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(output, ddl))
+        rows.dropDuplicates([key])
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", f"{target}/progress")
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not storage.committed(spark, output):
-        return spark.createDataFrame([], ddl)
-    return conform(spark.read.parquet(output), ddl)
+    spark = rows.sparkSession
+    schema = sums(spark.createDataFrame([], rows.schema)).schema
+    if not storage.exists(spark, f"{target}/sums"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/sums")
 
 
 def streaming_daily_revenue(
-    star: Star, root: str, target: str, max_files_per_trigger: int | None = None,
-    resend_horizon: str | None = None,
+    star: Star, root: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the lines table below ``root`` into net revenue per order day and country under ``target``."""
+    """Stream the lines table below ``root`` into net revenue per order day and country."""
     lines = table_stream(star.spark, root, "fact_order_line_items", max_files_per_trigger)
-    return run_to_table(
-        daily_revenue(lines, star, resend_horizon), f"{target}/result", f"{target}/checkpoint", DAILY_REVENUE,
-        "streaming_daily_revenue",
-    )
+    return conform(daily_revenue(stream_sums(lines, "line_item_id", order_sums, target), star), DAILY_REVENUE)
 
 
 def streaming_returns_by_month(
-    star: Star, root: str, target: str, max_files_per_trigger: int | None = None,
-    resend_horizon: str | None = None,
+    star: Star, root: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the returns table below ``root`` into returns per month and reason under ``target``."""
+    """Stream the returns table below ``root`` into returns per month and reason."""
     returns = table_stream(star.spark, root, "fact_returns", max_files_per_trigger)
-    return run_to_table(
-        returns_by_month(returns, resend_horizon), f"{target}/result", f"{target}/checkpoint", RETURNS_BY_MONTH,
-        "streaming_returns_by_month",
-    )
+    sums = stream_sums(returns, "return_id", month_sums, target)
+    totals = [F.sum(c).alias(c) for c in ("return_count", "units_returned", "return_value")]
+    return conform(sums.groupBy("month", "reason").agg(*totals), RETURNS_BY_MONTH)

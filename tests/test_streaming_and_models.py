@@ -227,13 +227,10 @@ def test_reports_without_sql_run_on_odd_and_small_tables(spark, root, name, fold
         assert len(keys) == len(set(keys))
 
 
-def test_bounded_resend_horizon_matches_when_copies_arrive_within_it(spark, root):
-    table = "fact_returns"
-    folder, shuffled = _staged(spark, root, table, 3)
-    for part in (0, 1, 2, 1):
-        _write_part(shuffled, folder, table, part)
-    star = read_star(spark, folder)
-    result = revenue.streaming_returns_by_month(
-        star, folder, tempfile.mkdtemp(prefix="run-"), max_files_per_trigger=1, resend_horizon="1 day"
-    )
-    assert_matches_sql(result, folder, sql_for("streaming_returns_by_month"))
+def test_lines_that_arrive_before_their_orders_count_once_the_orders_are_there(spark, root):
+    folder, shuffled = _staged(spark, root, "fact_sales_orders", 2)
+    target = tempfile.mkdtemp(prefix="run-")
+    for part in range(2):
+        _write_part(shuffled, folder, "fact_sales_orders", part)
+        result = revenue.streaming_daily_revenue(read_star(spark, folder), folder, target)
+        assert_matches_sql(result, folder, sql_for("streaming_daily_revenue"))
