@@ -29,7 +29,7 @@ from ledgerline.plans import (
     reports,
     views,
 )
-from ledgerline.sources.storage import job_folder
+from ledgerline.sources.storage import file_state, job_folder
 from ledgerline.streaming import revenue as streams
 from ledgerline.sources.star import Star, read_star
 
@@ -157,19 +157,23 @@ derive_full_returns = writing(loading.derive_full_returns, "derive_full_returns"
 sample_returns_per_category = on_star(loading.sample_returns_per_category)
 
 
-def streaming(run: Callable[..., DataFrame], name: str) -> Job:
-    """Turn ``run(star, root, target)`` into a job streaming the tables at ``path``."""
+def streaming(run: Callable[..., DataFrame], name: str, table: str) -> Job:
+    """Turn ``run(star, root, target)`` into a job streaming ``table`` at ``path``.
+
+    A table kept as one file is streamed anew once that file is replaced.
+    """
 
     @functools.wraps(run)
     def job(spark: SparkSession, path: str) -> DataFrame:
-        return run(read_star(spark, path), path, job_folder(spark, name, path))
+        source = path + file_state(spark, f"{path}/{table}.parquet")
+        return run(read_star(spark, path), path, job_folder(spark, name, source))
 
     return job
 
 
 # Streaming aggregates.
-streaming_daily_revenue = streaming(streams.streaming_daily_revenue, "streaming_daily_revenue")
-streaming_returns_by_month = streaming(streams.streaming_returns_by_month, "streaming_returns_by_month")
+streaming_daily_revenue = streaming(streams.streaming_daily_revenue, "streaming_daily_revenue", "fact_order_line_items")
+streaming_returns_by_month = streaming(streams.streaming_returns_by_month, "streaming_returns_by_month", "fact_returns")
 
 # Approximate aggregates, hierarchy roll-up and predictive reports.
 approx_distinct_customers_by_region_month = on_star(approx.approx_distinct_customers_by_region_month)

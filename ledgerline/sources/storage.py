@@ -54,6 +54,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """Changes when a single file is replaced; empty for a folder, which gains files instead."""
+    fs, hpath = _hadoop_fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    return "" if status.isDirectory() else f"@{status.getModificationTime()}-{status.getLen()}"
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, hpath = _hadoop_fs(spark, path)

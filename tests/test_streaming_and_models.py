@@ -20,6 +20,7 @@ from ledgerline.streaming import revenue
 from tests.comparison import assert_matches_sql
 from tests.fixtures import D, M, make_star
 
+from ledgerline import jobs
 from ledgerline.sources.schema import TABLES
 
 
@@ -216,7 +217,7 @@ def test_forecast_beats_last_quarter_over_held_out_quarters(spark, root):
      "revenue_forecast_by_country", "publish_reporting_views"],
 )
 def test_reports_without_sql_run_on_odd_and_small_tables(spark, root, name, folder):
-    from ledgerline import jobs
+
 
     df = getattr(jobs, name)(spark, os.path.join(root, folder))
     rows = df.collect()
@@ -234,3 +235,11 @@ def test_lines_that_arrive_before_their_orders_count_once_the_orders_are_there(s
         _write_part(shuffled, folder, "fact_sales_orders", part)
         result = revenue.streaming_daily_revenue(read_star(spark, folder), folder, target)
         assert_matches_sql(result, folder, sql_for("streaming_daily_revenue"))
+
+
+def test_replaced_returns_file_is_streamed_anew(spark, root):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for size in ("sf0.001", "sf0.01"):
+        for name in TABLES:
+            shutil.copyfile(os.path.join(root, size, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        assert_matches_sql(jobs.streaming_returns_by_month(spark, folder), folder, sql_for("streaming_returns_by_month"))
