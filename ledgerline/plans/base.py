@@ -7,6 +7,8 @@ Design rules used throughout:
 * Lines are aggregated to order grain before they meet anything keyed by
   customer, rep or region, so hot customers or reps are met by partial
   (map-side) aggregation rather than by one overloaded join task.
+* Per-product sums are taken before products are joined, for the same reason:
+  one best-seller may hold a large share of all lines.
 * Only the fixed dimensions (regions, categories) and one-row frames carry
   broadcast hints, and they are joined after the growing dimensions. Growing
   dimensions are left to Spark's size-checked automatic broadcast, with
@@ -99,6 +101,17 @@ def line_sums_by(star: Star, *keys: str) -> DataFrame:
     )
 
 
+def order_product_sums(star: Star) -> DataFrame:
+    """Distinct lines summed per order and product: n_lines, quantity and net (NULLs ignored).
+
+    Runs on the lines' order_id partitioning and reads no product, so the
+    lines of a best-selling product stay spread over their orders.
+    """
+    return star.lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"), F.sum(net()).alias("net")
+    )
+
+
 def order_facts(star: Star, *keys: str) -> DataFrame:
     """Base-scope line sums per order (and ``keys``), joined to the enriched order."""
     return line_sums_by(star, *keys).join(enriched_orders(star), "order_id")
@@ -145,3 +158,27 @@ def returned_per_line(star: Star) -> DataFrame:
     return star.returns.groupBy("line_item_id").agg(
         F.count(F.lit(1)).alias("n_returns"), F.sum("quantity").alias("returned")
     )
+
+
+def sold_and_returned(star: Star, *keys: str) -> DataFrame:
+    """Distinct lines per ``keys`` (columns of the line): lines, units sold and units returned.
+
+    ``n_pairs`` and ``paired_sold`` weigh each line by the rows it gives when
+    left-joined to its returns: its return count, or 1 without returns.
+    Copies of a line share every column, so only the needed ones are shuffled.
+    """
+    lines = star.raw("fact_order_line_items").select("line_item_id", "quantity", *keys)
+    pairs = F.coalesce(F.col("n_returns"), F.lit(1))
+    return (
+        lines.repartition("line_item_id")
+        .distinct()
+        .join(returned_per_line(star), "line_item_id", "left")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("quantity").alias("sold"),
+            F.coalesce(F.sum("returned"), F.lit(0)).alias("returned"),
+            F.sum(pairs).alias("n_pairs"),
+            F.sum(F.col("quantity") * pairs).alias("paired_sold"),
+        )
+    )

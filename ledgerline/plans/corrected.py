@@ -20,8 +20,10 @@ from ledgerline.plans.base import (
     enriched_orders,
     rep_day_sales,
     returned_per_line,
+    sold_and_returned,
     with_product,
 )
+from ledgerline.plans.kpis import line_margin_pct
 from ledgerline.sources.star import Star
 
 
@@ -66,23 +68,13 @@ def reps_below_quota_corrected(
     return conform(out, "sales_rep_id bigint, revenue decimal(38,4), quota decimal(38,2)")
 
 
-def _lines_with_returns(star: Star) -> DataFrame:
-    """Distinct lines with their product attributes and returned units (0 when none)."""
-    prods = star.products.select("product_id", "product_name", "category_id", "unit_cost")
-    return (
-        star.distinct("fact_order_line_items", "line_item_id")
-        .join(returned_per_line(star), "line_item_id", "left")
-        .join(prods, "product_id")
-        .withColumn("returned", F.coalesce(F.col("returned"), F.lit(0)))
-    )
-
-
 def product_return_rate_corrected(star: Star) -> DataFrame:
     """Returned units as a percentage of sold units per product name, each line once."""
     out = (
-        _lines_with_returns(star)
+        sold_and_returned(star, "product_id")
+        .join(star.products.select("product_id", "product_name"), "product_id")
         .groupBy("product_name")
-        .agg(F.sum("returned").alias("returned"), F.sum("quantity").alias("sold"))
+        .agg(F.sum("returned").alias("returned"), F.sum("sold").alias("sold"))
         .withColumn("return_rate", percent(F.col("returned"), F.col("sold")))
     )
     return conform(out, "product_name string, return_rate double")
@@ -92,14 +84,16 @@ def weak_categories_corrected(
     star: Star, max_margin: float = 50, min_return_rate: float = 10
 ) -> DataFrame:
     """Categories with a low mean line margin or a high return rate, each line once."""
-    margin = percent(F.col("unit_price") - F.col("unit_cost"), F.col("unit_price"))
+    margin = line_margin_pct()
+    lines = F.col("n_lines")
     out = (
-        _lines_with_returns(star)
+        sold_and_returned(star, "product_id", "unit_price")
+        .join(star.products.select("product_id", "category_id", "unit_cost"), "product_id")
         .groupBy("category_id")
         .agg(
-            F.avg(margin).alias("avg_margin"),
+            ratio(F.sum(margin * lines), F.sum(F.when(margin.isNotNull(), lines))).alias("avg_margin"),
             F.sum("returned").alias("returned"),
-            F.sum("quantity").alias("sold"),
+            F.sum("sold").alias("sold"),
         )
         .withColumn("return_rate", percent(F.col("returned"), F.col("sold")))
         .filter((F.col("avg_margin") < max_margin) | (F.col("return_rate") > min_return_rate))

@@ -14,15 +14,17 @@ from ledgerline.sources.star import Star
 def category_tree_rollup(star: Star) -> DataFrame:
     """Every category with its level, root, own net and the net of itself plus all descendants.
 
-    Lines are summed per category first (one row per category); only those
+    Lines are summed per product, then per category; only those
     sums travel up the (small, fixed) hierarchy.
     """
     cats = star.categories.select("category_id", "category_name", "parent_category_id")
     closure = ancestor_closure(cats, "category_id", "parent_category_id")
     direct = (
-        star.lines.join(star.products.select("product_id", "category_id"), "product_id")
+        star.lines.groupBy("product_id")
+        .agg(F.sum(net()).alias("net"))
+        .join(star.products.select("product_id", "category_id"), "product_id")
         .groupBy("category_id")
-        .agg(F.sum(net()).alias("direct_revenue"))
+        .agg(F.sum("net").alias("direct_revenue"))
     )
     direct = cats.select("category_id").join(direct, "category_id", "left").select(
         "category_id", F.coalesce(F.col("direct_revenue"), F.lit(0)).alias("direct_revenue")

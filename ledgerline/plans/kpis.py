@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
-from ledgerline.functions.measures import line_cost, net, percent, ratio
+from ledgerline.functions.measures import net, percent, ratio
 from ledgerline.operators.interval_join import join_on_interval
 from ledgerline.operators.topk import top_n
-from ledgerline.plans.base import order_sales, rep_day_sales, returned_per_line, with_customer
+from ledgerline.plans.base import order_sales, rep_day_sales, sold_and_returned, with_customer
 from ledgerline.sources.star import Star
 
 
@@ -64,12 +64,14 @@ def net_revenue_by_quarter_category(star: Star) -> DataFrame:
 def gross_margin_pct_by_category(star: Star) -> DataFrame:
     """100 x margin / net per category, at current cost, over lines with a net."""
     prods = star.products.select("product_id", "category_id", "unit_cost")
+    per_product = star.lines.groupBy("product_id").agg(
+        F.sum(net()).alias("net"), F.sum(F.when(net().isNotNull(), F.col("quantity"))).alias("quantity")
+    )
     out = (
-        star.lines.join(prods, "product_id")
-        .withColumn("net", net())
+        per_product.join(prods, "product_id")
         .groupBy("category_id")
         .agg(
-            F.sum(F.col("net") - line_cost()).alias("margin"),
+            F.sum(F.col("net") - F.col("quantity") * F.col("unit_cost")).alias("margin"),
             F.sum("net").alias("net"),
         )
         .withColumn("gross_margin_percent", percent(F.col("margin"), F.col("net")))
@@ -90,21 +92,6 @@ def avg_order_value_by_region_month(star: Star) -> DataFrame:
     return conform(out, "region_id bigint, month int, avg_order_value double")
 
 
-def _line_return_pairs(star: Star) -> DataFrame:
-    """Distinct lines with their product, the number of return pairs and returned units.
-
-    ``pairs`` is how many rows a line gives when left-joined to its returns
-    (its return count, or 1 without returns).
-    """
-    prods = star.products.select("product_id", "product_name", "category_id", "unit_cost")
-    lines = star.distinct("fact_order_line_items", "line_item_id")
-    return (
-        lines.join(returned_per_line(star), "line_item_id", "left")
-        .join(prods, "product_id")
-        .withColumn("pairs", F.coalesce(F.col("n_returns"), F.lit(1)))
-    )
-
-
 def product_return_rate(star: Star) -> DataFrame:
     """Returned units as a percentage of sold units per product name, on line-return pairs.
 
@@ -112,12 +99,10 @@ def product_return_rate(star: Star) -> DataFrame:
     query does; 0 for names without returns, NULL when nothing was sold.
     """
     out = (
-        _line_return_pairs(star)
+        sold_and_returned(star, "product_id")
+        .join(star.products.select("product_id", "product_name"), "product_id")
         .groupBy("product_name")
-        .agg(
-            F.sum(F.coalesce(F.col("returned"), F.lit(0))).alias("returned"),
-            F.sum(F.col("quantity") * F.col("pairs")).alias("sold"),
-        )
+        .agg(F.sum("returned").alias("returned"), F.sum("paired_sold").alias("sold"))
         .withColumn("return_rate", percent(F.col("returned"), F.col("sold")))
     )
     return conform(out, "product_name string, return_rate double")
@@ -149,14 +134,13 @@ def quota_attainment(star: Star) -> DataFrame:
 
 def order_frequency(star: Star) -> DataFrame:
     """Orders per distinct quarter-of-year (1-4, years pooled) for each customer with orders."""
-    cust = star.customers.select("customer_id", "tier")
     out = (
-        star.orders.join(cust, "customer_id")
-        .groupBy("customer_id", "tier")
+        star.orders.groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.countDistinct(F.quarter("order_date")).alias("quarters"),
         )
+        .join(star.customers.select("customer_id", "tier"), "customer_id")
         .withColumn("order_frequency", ratio(F.col("orders"), F.col("quarters")))
     )
     return conform(out, "customer_id bigint, tier string, order_frequency double")
@@ -177,7 +161,7 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
     )
 
 
-def _line_margin_pct() -> Column:
+def line_margin_pct() -> Column:
     """100 x (unit_price - unit_cost) / unit_price for one line; NULL when the price is 0."""
     return percent(F.col("unit_price") - F.col("unit_cost"), F.col("unit_price"))
 
@@ -188,16 +172,17 @@ def weak_categories(star: Star, max_margin: float = 50, min_return_rate: float =
     Each (line, return) pair is one row, so a line with k returns weighs k
     times in both the margin mean and the sold units.
     """
-    v = _line_margin_pct()
-    w = F.col("pairs")
+    v = line_margin_pct()
+    w = F.col("n_pairs")
     out = (
-        _line_return_pairs(star)
+        sold_and_returned(star, "product_id", "unit_price")
+        .join(star.products.select("product_id", "category_id", "unit_cost"), "product_id")
         .groupBy("category_id")
         .agg(
             F.sum(v * w).alias("margin_sum"),
             F.sum(F.when(v.isNotNull(), w)).alias("margin_rows"),
-            F.sum(F.coalesce(F.col("returned"), F.lit(0))).alias("returned"),
-            F.sum(F.col("quantity") * w).alias("sold"),
+            F.sum("returned").alias("returned"),
+            F.sum("paired_sold").alias("sold"),
         )
         .withColumns(
             {
@@ -225,10 +210,8 @@ def frequent_low_value_customers(
     star: Star, min_orders: int = 6, max_value: float = 2200
 ) -> DataFrame:
     """Customers with more than ``min_orders`` orders whose mean gross line value is below ``max_value``."""
-    cust = star.customers.select("customer_id")
     out = (
         order_sales(star, "customer_id")
-        .join(cust, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
@@ -237,6 +220,7 @@ def frequent_low_value_customers(
         )
         .withColumn("avg_order_value", ratio(F.col("gross"), F.col("n_lines")))
         .filter((F.col("total_orders") > min_orders) & (F.col("avg_order_value") < max_value))
+        .join(star.customers.select("customer_id"), "customer_id", "left_semi")
     )
     return conform(out, "customer_id bigint, total_orders bigint, avg_order_value double")
 

@@ -175,7 +175,7 @@ def check_foreign_keys(
         if parent is None:
             orphans = rows.filter(~_calendar_ok(col, calendar_start, calendar_end))
         else:
-            keys = _distinct(star, parent).select(F.col(pcol).alias("_parent_key")).distinct()
+            keys = star.raw(parent).select(F.col(pcol).alias("_parent_key")).distinct()
             orphans = rows.join(keys, rows[col] == keys["_parent_key"], "left_anti")
         parts.append(_report_row(child, f"fk:{col}", F.count(F.lit(1)), orphans))
     return _union(parts)
@@ -285,7 +285,7 @@ def _row_rules(star: Star, table: str) -> tuple[DataFrame, list[tuple[str, Colum
         else:
             flag = f"_has_{col}"
             keys = (
-                _distinct(star, parent).select(F.col(pcol).alias(f"_key_{col}")).distinct()
+                star.raw(parent).select(F.col(pcol).alias(f"_key_{col}")).distinct()
                 .withColumn(flag, F.lit(True))
             )
             df = df.join(keys, df[col] == keys[f"_key_{col}"], "left").drop(f"_key_{col}")

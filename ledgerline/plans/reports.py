@@ -70,10 +70,9 @@ def rep_mismatch(star: Star) -> DataFrame:
     valid assignment, and pairs whose assigned rep differs from the order's
     (a NULL order rep is not a difference).
     """
-    cust = star.customers.select("customer_id", "customer_name")
     orders = star.orders.select(
         "order_id", "order_date", "customer_id", F.col("sales_rep_id").alias("order_sales_rep_id")
-    ).join(cust, "customer_id")
+    )
     assigns = star.assignments.select(
         "customer_id", "start_date", "end_date", F.col("sales_rep_id").alias("assigned_sales_rep_id")
     )
@@ -89,8 +88,11 @@ def rep_mismatch(star: Star) -> DataFrame:
     assigned_rep = star.reps.select(
         F.col("sales_rep_id").alias("assigned_sales_rep_id"), F.col("full_name").alias("assigned_sales_rep_name")
     )
-    out = mismatched.join(order_rep, "order_sales_rep_id", "left").join(
-        assigned_rep, "assigned_sales_rep_id", "left"
+    # Customers come last: two joins on customer_id in a row would keep a key account's orders in one task.
+    out = (
+        mismatched.join(order_rep, "order_sales_rep_id", "left")
+        .join(assigned_rep, "assigned_sales_rep_id", "left")
+        .join(star.customers.select("customer_id", "customer_name"), "customer_id")
     )
     return conform(
         out,

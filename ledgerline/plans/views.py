@@ -24,8 +24,8 @@ from ledgerline.functions.rfm import frequency_score, monetary_score, recency_sc
 from ledgerline.operators.ranking import rank_within
 from ledgerline.plans.base import (
     enriched_orders,
-    line_sums_by,
     order_facts,
+    order_product_sums,
     scoped_lines,
     with_product,
 )
@@ -214,10 +214,17 @@ def vw_summary_customer_returns(star: Star) -> DataFrame:
     return conform(out, SUMMARY_CUSTOMER_RETURNS)
 
 
-def _scoped_product_sums(star: Star, *keys: str) -> DataFrame:
-    """Base-scope line sums per (order_id, product_id, keys): lines whose order scope holds."""
-    valid_orders = enriched_orders(star).select("order_id")
-    return line_sums_by(star, "product_id", *keys).join(valid_orders, "order_id", "left_semi")
+def _scoped_product_sums(star: Star) -> DataFrame:
+    """Line sums per order and product, of the orders in the base sales scope."""
+    return order_product_sums(star).join(enriched_orders(star).select("order_id"), "order_id", "left_semi")
+
+
+def _with_margin(per_product: DataFrame, star: Star) -> DataFrame:
+    """``per_product`` (units_sold, revenue) with the product's attributes, cost and margin percentage."""
+    named = with_product(per_product, star, "sku", "product_name", "unit_cost", category_cols=("category_name",))
+    return named.withColumn("cost", F.col("units_sold") * F.col("unit_cost")).withColumn(
+        "margin_pct", percent(F.col("revenue") - F.col("cost"), F.col("revenue"))
+    )
 
 
 def vw_summary_product(star: Star) -> DataFrame:
@@ -225,20 +232,13 @@ def vw_summary_product(star: Star) -> DataFrame:
     sums = (
         _scoped_product_sums(star)
         .groupBy("product_id")
-        .agg(
-            F.sum("quantity").alias("units_sold"),
-            F.sum("net").alias("revenue"),
-            F.sum("cost").alias("cost"),
-        )
+        .agg(F.sum("quantity").alias("units_sold"), F.sum("net").alias("revenue"))
     )
-    out = with_product(sums, star, "sku", "product_name", category_cols=("category_name",)).withColumn(
-        "margin_pct", percent(F.col("revenue") - F.col("cost"), F.col("revenue"))
-    )
-    return conform(out, SUMMARY_PRODUCT)
+    return conform(_with_margin(sums, star), SUMMARY_PRODUCT)
 
 
-def vw_summary_product_returns(star: Star) -> DataFrame:
-    """Units sold and returned per product, returns joined on order and product.
+def _product_return_sums(star: Star) -> DataFrame:
+    """Per product: units sold and revenue, and both sides of its pairs of base rows and returns.
 
     A base row pairs with every return of any line of the same order and
     product; computed from per-(order, product) counts.
@@ -246,11 +246,17 @@ def vw_summary_product_returns(star: Star) -> DataFrame:
     pairs = _scoped_product_sums(star).join(
         _returns_by(star, "order_id", "product_id"), ["order_id", "product_id"], "left"
     )
-    out = pairs.groupBy("product_id").agg(
+    return pairs.groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"),
+        F.sum("net").alias("revenue"),
         F.sum(F.col("quantity") * F.coalesce(F.col("n_returns"), F.lit(1))).alias("total_units_sold"),
         F.sum(F.col("n_lines") * F.col("returned")).alias("total_units_returned"),
     )
-    return conform(out, SUMMARY_PRODUCT_RETURNS)
+
+
+def vw_summary_product_returns(star: Star) -> DataFrame:
+    """Units sold and returned per product, returns joined on order and product."""
+    return conform(with_product(_product_return_sums(star), star), SUMMARY_PRODUCT_RETURNS)
 
 
 def vw_summary_returns(star: Star) -> DataFrame:
@@ -261,23 +267,29 @@ def vw_summary_returns(star: Star) -> DataFrame:
     """
     countries = enriched_orders(star).select("order_id", "country")
     base = (
-        line_sums_by(star, "product_id", "category_name")
+        order_product_sums(star)
         .join(countries, "order_id")
-        .select("order_id", "product_id", "category_name", "country", "n_lines")
+        .select("order_id", "product_id", "country", "n_lines")
     )
     rets = vw_base_returns(star).select(
         "order_id", "product_id", "return_date", "returned_quantity", "return_amount", "reason"
     )
     weight = F.col("n_lines")
-    out = (
+    per_product = (
         rets.join(base, ["order_id", "product_id"])
-        .groupBy("category_name", "country", "reason", _month_keys("return_date"))
+        .groupBy("product_id", "country", "reason", _month_keys("return_date"))
         .agg(
             F.sum(weight).alias("return_count"),
             F.sum(weight * F.col("returned_quantity")).alias("total_units_returned"),
             F.sum(weight * F.coalesce(F.col("return_amount"), F.lit(0))).alias("total_return_value"),
         )
     )
+    sums = ("return_count", "total_units_returned", "total_return_value")
+    out = (
+        with_product(per_product, star, category_cols=("category_name",))
+        .groupBy("category_name", "country", "reason", "month")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
     return conform(out, SUMMARY_RETURNS)
 
 
@@ -413,9 +425,7 @@ def vw_customer_360(star: Star) -> DataFrame:
 
 def vw_product_performance(star: Star) -> DataFrame:
     """Product revenue, margin and return rate, ranked by revenue within its category name."""
-    s5 = vw_summary_product(star)
-    s6 = vw_summary_product_returns(star).select("product_id", "total_units_sold", "total_units_returned")
-    joined = s5.join(s6, "product_id", "left").withColumns(
+    joined = _with_margin(_product_return_sums(star), star).withColumns(
         {
             "net_revenue": F.col("revenue"),
             "gross_margin_pct": F.col("margin_pct"),
