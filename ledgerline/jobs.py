@@ -65,7 +65,6 @@ vw_product_performance = on_star(views.vw_product_performance)
 vw_rep_performance_scorecard = on_star(views.vw_rep_performance_scorecard)
 vw_monthly_trend = on_star(views.vw_monthly_trend)
 vw_returns_analysis = on_star(views.vw_returns_analysis)
-publish_reporting_views = on_star(views.publish_reporting_views)
 
 # Business questions.
 high_credit_customers = on_star(questions.high_credit_customers)
@@ -137,6 +136,8 @@ def writing(report: Callable[..., DataFrame], name: str, **params) -> Job:
     return job
 
 
+publish_reporting_views = writing(views.publish_reporting_views, "publish_reporting_views")
+
 # Data quality.
 check_unique = on_star(quality.check_unique)
 check_foreign_keys = on_star(quality.check_foreign_keys)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measures import gross, line_cost, net
-from ledgerline.sources.star import Star
+from ledgerline.sources.star import Star, shared
 
 
 def regions(star: Star, *cols: str) -> DataFrame:
@@ -61,6 +61,7 @@ def with_product(df: DataFrame, star: Star, *product_cols: str, category_cols: t
     return df.join(prods, "product_id").join(categories(star, *category_cols), "category_id")
 
 
+@shared
 def enriched_orders(star: Star) -> DataFrame:
     """Orders whose customer, the customer's region and the order's rep exist.
 
@@ -101,6 +102,7 @@ def line_sums_by(star: Star, *keys: str) -> DataFrame:
     )
 
 
+@shared
 def order_product_sums(star: Star) -> DataFrame:
     """Distinct lines summed per order and product: n_lines, quantity and net (NULLs ignored).
 
@@ -112,6 +114,7 @@ def order_product_sums(star: Star) -> DataFrame:
     )
 
 
+@shared
 def order_facts(star: Star, *keys: str) -> DataFrame:
     """Base-scope line sums per order (and ``keys``), joined to the enriched order."""
     return line_sums_by(star, *keys).join(enriched_orders(star), "order_id")

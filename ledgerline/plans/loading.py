@@ -8,6 +8,8 @@ write a new version beside it (:mod:`ledgerline.sources.storage`).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 
@@ -20,6 +22,7 @@ from ledgerline.operators.dense_keys import assign_keys, dense_number
 from ledgerline.operators.merge import upsert
 from ledgerline.sources import storage
 from ledgerline.sources.calendar import calendar_from_bounds
+from ledgerline.sources.defaults import DEFAULTS, apply_defaults
 from ledgerline.sources.schema import REPEATED_ROW_TABLES, SCHEMAS, TABLES
 from ledgerline.sources.star import Star
 
@@ -111,6 +114,33 @@ def write_star_tables(star: Star, target: str, mode: str = "replace") -> DataFra
     )
 
 
+def complete_extracts(extracts: Mapping[str, DataFrame], load_time: dt.datetime, target: str) -> DataFrame:
+    """Write extracts that may lack columns as complete tables below ``target``; report each declared default.
+
+    One row per column with a default: the rows of its completed table, how
+    many got the default (all if the column was missing, else 0), and how
+    many are NULL there. Rows are neither dropped nor merged.
+    """
+    parts = []
+    for table, df in extracts.items():
+        path = f"{target}/{table}"
+        storage.replacing(apply_defaults(df, table, load_time)).parquet(path)
+        written = df.sparkSession.read.schema(SCHEMAS[table]).parquet(path)
+        for column in [c for t, c in DEFAULTS if t == table]:
+            rows = F.count(F.lit(1))
+            parts.append(
+                written.agg(
+                    rows.alias("row_count"),
+                    (F.lit(0) if column in df.columns else rows).alias("defaulted_rows"),
+                    F.count_if(F.col(column).isNull()).alias("null_rows"),
+                ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+            )
+    return conform(
+        reduce(DataFrame.unionByName, parts),
+        "table_name string, column_name string, row_count bigint, defaulted_rows bigint, null_rows bigint",
+    )
+
+
 def assign_surrogate_keys(star: Star) -> DataFrame:
     """Number products 1..N in ascending sku byte order, with codes 'SKU' + six-digit number.
 

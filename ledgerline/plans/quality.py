@@ -15,6 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -307,24 +308,24 @@ def flag_rows(star: Star, table: str) -> DataFrame:
 def quarantine_invalid_rows(star: Star, target: str) -> DataFrame:
     """Split each fact and bridge table's distinct rows into clean and quarantined rows.
 
-    One write per table under ``target/<table>``, partitioned by ``quality``
-    ('clean' or 'quarantined'), so each distinct row lands in exactly one
-    of the two. Quarantined rows keep ``broken_rules``. Returns one row per
+    Clean rows go to ``target/clean/<table>`` with the table's own columns,
+    the others to ``target/quarantined/<table>`` with ``broken_rules``; each
+    distinct row lands in exactly one of the two. Returns one row per
     quarantined row and broken rule, read back from what was written.
     """
     spark = star.spark
     parts = []
     for table in QUARANTINE_TABLES:
-        path = f"{target}/{table}"
-        flagged = flag_rows(star, table).withColumn(
-            "quality", F.when(F.size("broken_rules") > 0, "quarantined").otherwise("clean")
-        )
-        storage.replacing(flagged).partitionBy("quality").parquet(path)
+        path = f"{target}/quarantined/{table}"
+        flagged = flag_rows(star, table).persist(StorageLevel.DISK_ONLY)
+        is_clean = F.size("broken_rules") == 0
+        storage.replacing(flagged.filter(is_clean).drop("broken_rules")).parquet(f"{target}/clean/{table}")
+        storage.replacing(flagged.filter(~is_clean)).parquet(path)
+        flagged.unpersist()
         first = SCHEMAS[table].fields[0].name
         parts.append(
             spark.read.schema(flagged.schema)
             .parquet(path)
-            .filter(F.col("quality") == "quarantined")
             .select(
                 F.lit(table).alias("table_name"),
                 F.col(first).alias("row_id"),

@@ -15,7 +15,9 @@ Corrected definitions without the fan-out live in :mod:`ledgerline.plans.correct
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import conform
@@ -29,7 +31,7 @@ from ledgerline.plans.base import (
     scoped_lines,
     with_product,
 )
-from ledgerline.sources.star import Star
+from ledgerline.sources.star import Star, shared
 
 BASE_SALES = (
     "order_id bigint, order_date date, customer_id bigint, customer_name string, tier string, "
@@ -106,11 +108,13 @@ RETURNS_ANALYSIS = (
 # ---------------------------------------------------------------- base tier
 
 
+@shared
 def vw_base_sales(star: Star) -> DataFrame:
     """One row per in-scope order line with its attributes and measures; no line id."""
     return conform(scoped_lines(star), BASE_SALES)
 
 
+@shared
 def vw_base_returns(star: Star) -> DataFrame:
     """Each distinct return whose line exists, with the line's product, order and sold quantity.
 
@@ -133,6 +137,7 @@ def _month_keys(col: str = "order_date") -> F.Column:
     return month_start(col).alias("month")
 
 
+@shared
 def vw_summary_sales(star: Star) -> DataFrame:
     """Revenue, cost, distinct orders, units and margin per customer country, region and month.
 
@@ -153,6 +158,7 @@ def vw_summary_sales(star: Star) -> DataFrame:
     return conform(out, SUMMARY_SALES)
 
 
+@shared
 def vw_summary_sales_category(star: Star) -> DataFrame:
     """Units, revenue, cost and margin per category name, customer country and month."""
     out = (
@@ -168,6 +174,7 @@ def vw_summary_sales_category(star: Star) -> DataFrame:
     return conform(out, SUMMARY_SALES_CATEGORY)
 
 
+@shared
 def vw_summary_customer(star: Star) -> DataFrame:
     """Lifetime revenue, distinct orders, last order date and average order value per customer."""
     out = (
@@ -195,6 +202,7 @@ def _returns_by(star: Star, *keys: str) -> DataFrame:
     )
 
 
+@shared
 def vw_summary_customer_returns(star: Star) -> DataFrame:
     """Units sold and returned per customer, with returns joined on the order alone.
 
@@ -227,6 +235,7 @@ def _with_margin(per_product: DataFrame, star: Star) -> DataFrame:
     )
 
 
+@shared
 def vw_summary_product(star: Star) -> DataFrame:
     """Units, revenue, cost and margin percentage per product."""
     sums = (
@@ -254,11 +263,13 @@ def _product_return_sums(star: Star) -> DataFrame:
     )
 
 
+@shared
 def vw_summary_product_returns(star: Star) -> DataFrame:
     """Units sold and returned per product, returns joined on order and product."""
     return conform(with_product(_product_return_sums(star), star), SUMMARY_PRODUCT_RETURNS)
 
 
+@shared
 def vw_summary_returns(star: Star) -> DataFrame:
     """Returns per category, customer country, reason and return month.
 
@@ -293,6 +304,7 @@ def vw_summary_returns(star: Star) -> DataFrame:
     return conform(out, SUMMARY_RETURNS)
 
 
+@shared
 def vw_summary_rep_period(star: Star) -> DataFrame:
     """Revenue and distinct customers per rep, customer region and calendar quarter."""
     out = (
@@ -309,6 +321,7 @@ def vw_summary_rep_period(star: Star) -> DataFrame:
     return conform(out, SUMMARY_REP_PERIOD)
 
 
+@shared
 def vw_summary_quota_quarter(star: Star) -> DataFrame:
     """Quota per rep and calendar quarter of the period start; not prorated."""
     out = (
@@ -338,6 +351,7 @@ def _quarter_quota(star: Star) -> DataFrame:
     )
 
 
+@shared
 def vw_sales_executive_summary(star: Star) -> DataFrame:
     """Region-month summary against the company quota of its quarter, by the default definition.
 
@@ -395,6 +409,7 @@ def customer_stats(star: Star) -> DataFrame:
     )
 
 
+@shared
 def vw_customer_360(star: Star) -> DataFrame:
     """One profile per buying customer with return rate, latest rep, RFM scores and segment.
 
@@ -423,6 +438,7 @@ def vw_customer_360(star: Star) -> DataFrame:
     return conform(out, CUSTOMER_360)
 
 
+@shared
 def vw_product_performance(star: Star) -> DataFrame:
     """Product revenue, margin and return rate, ranked by revenue within its category name."""
     joined = _with_margin(_product_return_sums(star), star).withColumns(
@@ -436,6 +452,7 @@ def vw_product_performance(star: Star) -> DataFrame:
     return conform(out, PRODUCT_PERFORMANCE)
 
 
+@shared
 def vw_rep_performance_scorecard(star: Star, as_of: str = "2025-12-31") -> DataFrame:
     """Rep rows per customer region and quarter with YTD, QTD, quota, attainment and regional rank.
 
@@ -465,6 +482,7 @@ def vw_rep_performance_scorecard(star: Star, as_of: str = "2025-12-31") -> DataF
     return conform(out, REP_SCORECARD)
 
 
+@shared
 def vw_monthly_trend(star: Star) -> DataFrame:
     """Region-month rows per country against the previous row in (month, region_name) order."""
     prev = Window.partitionBy("country").orderBy("month", "region_name")
@@ -484,6 +502,7 @@ def vw_monthly_trend(star: Star) -> DataFrame:
     return conform(out, MONTHLY_TREND)
 
 
+@shared
 def vw_returns_analysis(star: Star) -> DataFrame:
     """Returns per category, country, reason and month against the same month's units sold."""
     sold = vw_summary_sales_category(star).select("category_name", "country", "month", "units_sold")
@@ -516,19 +535,16 @@ VIEWS = {
 }
 
 
-def publish_reporting_views(star: Star, as_of: str = "2025-12-31") -> DataFrame:
-    """Register the seventeen views as temporary views, lower tiers first; return their row counts."""
-    spark: SparkSession = star.spark
+def publish_reporting_views(star: Star, target: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Write the seventeen views below ``target`` and register them by name, lower tiers first; return their row counts.
+
+    Views and the sums they share are each computed once, and higher tiers
+    read the lower ones, so all views show the tables as of one publication.
+    """
+    stored = star.storing(target)
+    counts = []
     for name, build in VIEWS.items():
-        df = build(star, as_of) if name == "vw_rep_performance_scorecard" else build(star)
-        df.createOrReplaceTempView(name)
-    counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("view_name"), "row_count"
-        )
-        for name in VIEWS
-    ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return conform(out, "view_name string, row_count bigint")
+        view = build(stored, as_of) if name == "vw_rep_performance_scorecard" else build(stored)
+        view.createOrReplaceTempView(name)
+        counts.append(view.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
+    return conform(reduce(DataFrame.unionByName, counts), "view_name string, row_count bigint")

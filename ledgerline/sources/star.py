@@ -7,11 +7,14 @@ facts can carry identical re-sent rows, so :attr:`Star.lines` and
 
 from __future__ import annotations
 
+import copy
+import functools
 import os
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources import storage
 from ledgerline.sources.schema import SCHEMAS, TABLES
 
 
@@ -43,6 +46,7 @@ class Star:
         self._loader = loader
         self._loaded: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
+        self._store: str | None = None
 
     def _table(self, name: str) -> DataFrame:
         if name in self._given:
@@ -86,6 +90,22 @@ class Star:
             self._cache[cache_key] = df.distinct()
         return self._cache[cache_key]
 
+    def storing(self, folder: str) -> "Star":
+        """This star, with each :func:`shared` frame written below ``folder`` once and read from there."""
+        star = copy.copy(self)
+        star._cache, star._store = {}, folder
+        return star
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``build()``, or what it gave before if this star stores shared frames."""
+        if self._store is None:
+            return build()
+        if name not in self._cache:
+            path = f"{self._store}/{name}"
+            storage.replacing(build()).parquet(path)
+            self._cache[name] = self.spark.read.parquet(path)
+        return self._cache[name]
+
     # Dimensions and bridges: keys are unique, rows come once.
     @property
     def regions(self) -> DataFrame:
@@ -153,6 +173,17 @@ class Star:
         return self._cache[key]
 
 
+def shared(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of ``(star, ...)`` whose result several reports use."""
+
+    @functools.wraps(build)
+    def frame(star: Star, *args: str, **params: str) -> DataFrame:
+        name = "-".join([build.__name__, *args, *params.values()])
+        return star.shared(name, lambda: build(star, *args, **params))
+
+    return frame
+
+
 def read_star(spark: SparkSession, root: str) -> Star:
     """The eleven raw extracts below ``root``, each read with its declared schema when first used."""
     return Star(spark, loader=lambda name: read_table(spark, root, name))

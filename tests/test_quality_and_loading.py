@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import upsert
 from ledgerline.plans import loading, quality
@@ -80,10 +79,11 @@ def test_quarantine_splits_each_distinct_row_once(spark, damaged):
     assert ("product_promotions", 1, "interval:end_date") in bad
     assert ("fact_order_line_items", 1, "domain:quantity") in bad
     assert ("fact_order_line_items", 2, "fk:order_id") in bad
-    lines = spark.read.parquet(f"{target}/fact_order_line_items")
-    assert lines.count() == 2  # two distinct rows, each in exactly one partition
-    clean_orders = spark.read.parquet(f"{target}/fact_sales_orders").filter(F.col("quality") == "clean").count()
-    assert clean_orders == 0
+    clean, held = (spark.read.parquet(f"{target}/{part}/fact_order_line_items") for part in ("clean", "quarantined"))
+    assert clean.columns == damaged.lines.columns
+    assert held.columns == [*clean.columns, "broken_rules"]
+    assert clean.count() + held.count() == 2  # two distinct rows, each in exactly one of the two
+    assert spark.read.parquet(f"{target}/clean/fact_sales_orders").count() == 0
 
 
 def test_validate_strict_mode_fails_after_writing(spark, damaged):
@@ -178,11 +178,13 @@ def test_upsert_replaces_and_inserts_idempotently(spark):
 
 def test_publish_registers_every_view_with_its_row_count(spark, root):
     star = read_star(spark, os.path.join(root, "sf0.001"))
-    counts = {r.view_name: r.row_count for r in publish_reporting_views(star).collect()}
+    target = tempfile.mkdtemp(prefix="run-")
+    counts = {r.view_name: r.row_count for r in publish_reporting_views(star, target).collect()}
     assert set(counts) == set(VIEWS)
-    for name in ("vw_summary_sales", "vw_customer_360", "vw_returns_analysis"):
-        assert spark.table(name).count() == counts[name]
-    again = {r.view_name: r.row_count for r in publish_reporting_views(star).collect()}
+    for name, build in VIEWS.items():
+        assert spark.table(name).count() == counts[name] == build(star).count()
+        assert spark.table(name).dtypes == build(star).dtypes
+    again = {r.view_name: r.row_count for r in publish_reporting_views(star, target).collect()}
     assert again == counts
 
 
