@@ -65,3 +65,26 @@ def test_detector_sees_broadcasts(spark, root):
     df = jobs.vw_summary_sales(spark, os.path.join(root, "sf0.01"))
     subtrees = _broadcast_subtrees(df._jdf.queryExecution().executedPlan().toString())
     assert any("dim_regions" in sub for sub in subtrees)
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [(n, "product_id") for n in (
+        "vw_summary_product", "vw_summary_product_returns", "gross_margin_pct_by_category", "product_return_rate",
+        "weak_categories", "category_tree_rollup",
+    )] + [("order_frequency", "customer_id"), ("frequent_low_value_customers", "customer_id")],
+)
+def test_facts_are_summed_before_they_are_shuffled_on_a_hot_key(spark, root, name, key):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, os.path.join(root, "sf0.01"))
+        plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [i for i, line in enumerate(plan) if f"Exchange hashpartitioning({key}#" in line]
+    assert shuffled
+    for i in shuffled:
+        below = [line.lstrip(" :+-") for line in plan[i + 1:]]
+        node = next(line for line in below if not line.startswith(("Project", "Filter")))
+        assert node.startswith("HashAggregate") or ("FileScan" in node and not any(t in node for t in FACTS)), node
