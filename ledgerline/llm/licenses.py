@@ -1,16 +1,18 @@
 """Find licence notices in texts and name their licence families.
 
-Every paragraph (line) is classified by a logistic regression on its word
-n-grams, trained on varied copies of known notices against paragraphs of the
-corpus and notices of no listed family. A paragraph counts as unknown unless
-its probability reaches a level calibrated on examples left out of training.
-The prediction is confirmed only if the paragraph holds most of one of the
-family's notices.
+Paragraphs run up to a blank line, so notices may be wrapped and stand behind
+comment marks. A notice is located where neighbouring words hold most of its
+word pairs. The words it shares with the text are then classified by a logistic
+regression on word n-grams, trained on varied copies of known notices against
+lines of the corpus and notices of no listed family. A place counts as unknown
+unless its probability reaches a level calibrated on examples left out of
+training.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,8 +76,12 @@ OTHER_NOTICES = (
 NONE = ""
 #: Corpus paragraphs used in training at most.
 SAMPLE = 2000
-#: Share of a notice's word pairs that a paragraph must hold.
+#: Share of a notice's word pairs that a place must hold.
 CONFIRMED = 0.8
+#: Other words that may stand between those of a notice.
+BETWEEN = 20
+#: Words that open a comment line in some languages.
+COMMENT_WORDS = ("dnl", "rem")
 #: Share of left-out paragraphs without a listed licence that may reach the accepted probability.
 FALSE_ALARMS = 0.001
 _TOKEN = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
@@ -93,6 +99,52 @@ def ngrams(words: list[str]) -> set[tuple[str, ...]]:
     return {(w,) for w in words} | pairs(words)
 
 
+def paragraphs(text: str) -> Iterator[list[tuple[int, int, list[str]]]]:
+    """Runs of lines with words, each line as start, end and words; comment marks are left out."""
+    lines, start = [], 0
+    for line in text.split("\n"):
+        words = tokens(line)
+        if words and words[0] in COMMENT_WORDS:
+            del words[0]
+        if words:
+            lines.append((start, start + len(line), words))
+        elif lines:
+            yield lines
+            lines = []
+        start += len(line) + 1
+    if lines:
+        yield lines
+
+
+def places(words: list[str], notice: set[tuple[str, str]]) -> Iterator[tuple[int, int, set[tuple[str, str]]]]:
+    """First word, last word and held pairs of each place in ``words`` that holds most of ``notice``."""
+    hits = [(i, pair) for i, pair in enumerate(zip(words, words[1:])) if pair in notice]
+
+    def held_from(first: int) -> tuple[set[tuple[str, str]], int]:
+        held, last = set(), first
+        for k in range(first, len(hits)):
+            if hits[k][0] - hits[first][0] >= len(notice) + BETWEEN or len(held) == len(notice):
+                break
+            if hits[k][1] not in held:
+                held.add(hits[k][1])
+                last = k
+        return held, last
+
+    first = 0
+    while first < len(hits):
+        held, last = held_from(first)
+        if len(held) < CONFIRMED * len(notice):
+            first += 1
+            continue
+        while first < last:  # leave out earlier words that the notice does not need
+            later, end = held_from(first + 1)
+            if len(later) < len(held) or len(later) == len(held) and end > last:
+                break
+            first, held, last = first + 1, later, end
+        yield hits[first][0], hits[last][0] + 1, held
+        first = last + 1
+
+
 @dataclass
 class LicenseModel:
     """Weights of notice n-grams per family, and the probability from which a family is accepted."""
@@ -106,39 +158,48 @@ class LicenseModel:
         self.templates = {f: [pairs(tokens(n)) for n in ns] for f, ns in NOTICES.items()}
         self.pairs = set().union(*(t for ts in self.templates.values() for t in ts))
 
-    def probabilities(self, paragraphs: list[list[str]]) -> np.ndarray:
-        rows = np.zeros((len(paragraphs), len(self.vocabulary) + 1))
+    def probabilities(self, places: list[set[tuple[str, ...]]]) -> np.ndarray:
+        """Probability of each family for each set of n-grams."""
+        rows = np.zeros((len(places), len(self.vocabulary) + 1))
         rows[:, -1] = 1
-        for row, words in zip(rows, paragraphs):
-            row[[self.vocabulary[g] for g in ngrams(words) if g in self.vocabulary]] = 1
+        for row, held in zip(rows, places):
+            row[[self.vocabulary[g] for g in held if g in self.vocabulary]] = 1
         return _softmax(rows @ self.weights)
 
-    def classify(self, paragraph: str) -> tuple[str, float]:
-        """Family and probability of a paragraph; the family is empty if unknown or not confirmed."""
-        words = tokens(paragraph)
-        held = pairs(words) & self.pairs
-        if not held:  # no notice can be confirmed
-            return NONE, 0.0
-        chances = self.probabilities([words])[0]
-        best = int(chances.argmax())
-        family = self.families[best]
-        if family == NONE or chances[best] < self.accepted:
-            return NONE, float(chances[best])
-        if max(len(held & t) / len(t) for t in self.templates[family]) < CONFIRMED:
-            return NONE, float(chances[best])
-        return family, float(chances[best])
+    def notices(self, words: list[str]) -> Iterator[tuple[str, int, int, float]]:
+        """Family, first word, last word and probability of each notice in a paragraph."""
+        met = pairs(words) & self.pairs
+        for family, templates in self.templates.items():
+            for notice in templates:
+                if len(met & notice) < CONFIRMED * len(notice):
+                    continue
+                for first, last, held in places(words, notice):
+                    shared = {(w,) for pair in held for w in pair} | held
+                    score = float(self.probabilities([shared])[0][self.families.index(family)])
+                    if score >= self.accepted:
+                        yield family, first, last, score
 
     def find(self, text: str | None) -> list[dict]:
-        """Licence notices of a whole text, with code point offsets of their paragraphs."""
-        found, start = [], 0
-        for paragraph in (text or "").split("\n"):
-            family, score = self.classify(paragraph)
-            if family:
-                found.append({"family": family, "start": start, "end": start + len(paragraph), "score": score})
-            start += len(paragraph) + 1
+        """Licence notices of a whole text, with code point offsets of the lines they stand on."""
+        found = []
+        for lines in paragraphs(text or ""):
+            line_of = [(start, end) for start, end, words in lines for _ in words]
+            spans = []
+            for family, first, last, score in self.notices([w for *_, words in lines for w in words]):
+                spans.append({"family": family, "start": line_of[first][0], "end": line_of[last][1], "score": score})
+            found += _most_probable(spans)
         return found
 
 
+def _most_probable(spans: list[dict]) -> list[dict]:
+    """The most probable of the spans that share a line, in order of the text."""
+    kept = []
+    for span in sorted(spans, key=lambda s: -s["score"]):
+        if all(span["end"] < k["start"] or k["end"] < span["start"] for k in kept):
+            kept.append(span)
+    return sorted(kept, key=lambda s: s["start"])
+
+
 def _softmax(values: np.ndarray) -> np.ndarray:
     powers = np.exp(values - values.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)

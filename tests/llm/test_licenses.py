@@ -24,6 +24,26 @@ def test_notices_are_found_and_other_paragraphs_left_alone(spark):
     assert not any(r.licenses for r in rows[len(cases) :])
 
 
+def test_wrapped_notices_are_found():
+    """Standard headers as they stand in source files, behind comment marks."""
+    wrapped = {
+        "BSD": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:""",
+        "GPL": """ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or""",
+        "LGPL": """dnl modify it under the terms of the GNU Lesser General Public
+dnl License as published by the Free Software Foundation; either
+dnl version 2.1 of the License, or (at your option) any later version.""",
+    }
+    model = licenses.fit(FILLER)
+    for family, notice in wrapped.items():
+        text = f"/* é\n *\n{notice}\n *\n */\nint x;"
+        found = model.find(text)
+        assert [s["family"] for s in found] == [family]
+        assert text[found[0]["start"] : found[0]["end"]] in notice
+        assert "\n" in text[found[0]["start"] : found[0]["end"]]
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert licenses.scan(docs, licenses.train(docs)).count() == 0
