@@ -4,9 +4,9 @@ Paragraphs run up to a blank line, so notices may be wrapped and stand behind
 comment marks. A notice is located where neighbouring words hold most of its
 word pairs. The words it shares with the text are then classified by a logistic
 regression on word n-grams, trained on varied copies of known notices against
-lines of the corpus and notices of no listed family. A place counts as unknown
-unless its probability reaches a level calibrated on examples left out of
-training.
+lines of the corpus and notices of no listed family. A notice held in part
+counts as unknown unless its probability reaches a level calibrated on examples
+left out of training. Every family found is reported, also several in one sentence.
 """
 
 from __future__ import annotations
@@ -64,6 +64,14 @@ NOTICES = {
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
+#: Word pairs that tell families with nearly equal notices apart; a place must hold one of its family's.
+NAMES = {
+    "CC-BY": {("attribution", "4.0"), ("by", "4.0")},
+    "CC-BY-NC": {("attribution", "noncommercial"), ("by", "nc")},
+    "CC-BY-SA": {("sharealike", "4.0"), ("sa", "4.0")},
+    "GPL": {("gnu", "general"), ("identifier", "gpl")},
+    "LGPL": {("gnu", "lesser")},
+}
 #: Notices of no listed family, which teach the unknown class.
 OTHER_NOTICES = (
     "All rights reserved. No part of this work may be copied without written permission",
@@ -174,9 +182,11 @@ class LicenseModel:
                 if len(met & notice) < CONFIRMED * len(notice):
                     continue
                 for first, last, held in places(words, notice):
+                    if family in NAMES and not held & NAMES[family]:
+                        continue
                     shared = {(w,) for pair in held for w in pair} | held
                     score = float(self.probabilities([shared])[0][self.families.index(family)])
-                    if score >= self.accepted:
+                    if held == notice or score >= self.accepted:
                         yield family, first, last, score
 
     def find(self, text: str | None) -> list[dict]:
@@ -187,17 +197,20 @@ class LicenseModel:
             spans = []
             for family, first, last, score in self.notices([w for *_, words in lines for w in words]):
                 spans.append({"family": family, "start": line_of[first][0], "end": line_of[last][1], "score": score})
-            found += _most_probable(spans)
+            found += _merged(spans)
         return found
 
 
-def _most_probable(spans: list[dict]) -> list[dict]:
-    """The most probable of the spans that share a line, in order of the text."""
-    kept = []
-    for span in sorted(spans, key=lambda s: -s["score"]):
-        if all(span["end"] < k["start"] or k["end"] < span["start"] for k in kept):
-            kept.append(span)
-    return sorted(kept, key=lambda s: s["start"])
+def _merged(spans: list[dict]) -> list[dict]:
+    """One span for those of a family that share a line, in order of the text."""
+    merged: list[dict] = []
+    for span in sorted(spans, key=lambda s: (s["family"], s["start"])):
+        last = merged[-1] if merged else None
+        if last and last["family"] == span["family"] and span["start"] <= last["end"]:
+            last.update(end=max(last["end"], span["end"]), score=max(last["score"], span["score"]))
+        else:
+            merged.append(span)
+    return sorted(merged, key=lambda s: (s["start"], s["family"]))
 
 
 def _softmax(values: np.ndarray) -> np.ndarray:

@@ -44,6 +44,17 @@ dnl version 2.1 of the License, or (at your option) any later version.""",
         assert "\n" in text[found[0]["start"] : found[0]["end"]]
 
 
+def test_every_family_of_a_line_is_found():
+    model = licenses.fit(FILLER)
+    cases = {
+        "Licensed under the Apache License, Version 2.0 or the MIT License": ["Apache-2.0", "MIT"],
+        " ".join(f"{n}." for notices in licenses.NOTICES.values() for n in notices): sorted(licenses.NOTICES),
+        **{notice: [family] for family, notices in licenses.NOTICES.items() for notice in notices},
+    }
+    for text, families in cases.items():
+        assert [s["family"] for s in model.find(text)] == families, text
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert licenses.scan(docs, licenses.train(docs)).count() == 0
