@@ -19,6 +19,27 @@ from ledgerline.llm.texts import prepare_workers
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: Characters before a span in which context words count.
 CONTEXT = 40
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV",
+    22: "BG BH DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def luhn(digits: str) -> bool:
@@ -32,6 +53,14 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _iban() -> re.Pattern:
+    """Account numbers as long as their country has them; of any length for other countries."""
+    codes = {n: "|".join(names.split()) for n, names in IBAN_LENGTHS.items()}
+    known = "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}(?![0-9])" for n, c in codes.items())
+    other = rf"(?!{'|'.join(codes.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}\b"
+    return re.compile(rf"\b(?:{known}|{other})")
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -43,6 +72,7 @@ class Rule:
     A span's score starts at ``score`` and rises by 0.3 when one of the
     ``context`` words stands shortly before it; ``least`` is the score needed.
     ``hint`` is a character or digit run without which no span can exist.
+    With ``inner``, a span may begin within a match that is not valid.
     """
 
     kind: str
@@ -52,6 +82,16 @@ class Rule:
     score: float = 0.6
     least: float = 0.0
     context: tuple[str, ...] = ()
+    inner: bool = False
+
+    def matches(self, text: str) -> Iterator[re.Match]:
+        """Valid matches from left to right."""
+        at = 0
+        while m := self.pattern.search(text, at):
+            valid = self.valid(m.group())
+            if valid:
+                yield m
+            at = m.start() + 1 if self.inner and not valid else m.end()
 
 
 #: In the order in which spans that start together are listed.
@@ -87,11 +127,12 @@ RULES = (
     ),
     Rule(
         "iban",
-        re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b"),
+        _iban(),
         lambda s: mod97(s.replace(" ", "")),
         re.compile(r"[A-Z]{2}[0-9]{2}"),
         score=0.9,
         context=("iban", "account", "bank"),
+        inner=True,
     ),
     Rule(
         "ssn",
@@ -112,12 +153,11 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     for order, rule in enumerate(RULES):
         if not text or not rule.hint.search(text):
             continue
-        for m in rule.pattern.finditer(text):
-            if rule.valid(m.group()):
-                before = set(re.findall("[a-z]+", text[max(0, m.start() - CONTEXT) : m.start()].lower()))
-                score = min(1.0, rule.score + 0.3 * any(w in before for w in rule.context))
-                if score >= rule.least:
-                    found.append((m.start(), order, m.end(), score))
+        for m in rule.matches(text):
+            before = set(re.findall("[a-z]+", text[max(0, m.start() - CONTEXT) : m.start()].lower()))
+            score = min(1.0, rule.score + 0.3 * any(w in before for w in rule.context))
+            if score >= rule.least:
+                found.append((m.start(), order, m.end(), score))
     return [(RULES[order].kind, start, end, score) for start, order, end, score in sorted(found)]
 
 

@@ -13,6 +13,12 @@ CASES = {
     "+1 22": [],
     "IBAN GB82 WEST 1234 5698 7654 32": [("iban", "GB82 WEST 1234 5698 7654 32")],
     "GB83 WEST 1234 5698 7654 32": [],
+    "DE89370400440532013000 BIC: COBADEFFXXX": [("iban", "DE89370400440532013000")],
+    "GB82 WEST 1234 5698 7654 32 2024 EUR": [("iban", "GB82 WEST 1234 5698 7654 32")],
+    "NO12 DE89 3704 0044 0532 0130 00 DE89370400440532013000": [
+        ("iban", "DE89 3704 0044 0532 0130 00"),
+        ("iban", "DE89370400440532013000"),
+    ],
     "ssn 123-45-6789": [("ssn", "123-45-6789")],
     "part 123-45-6789": [],
 }
