@@ -151,5 +151,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data of each document: counts of e-mail and IP addresses, cards and phones, and all spans."""
-    return _span_digests(pii.scan(documents(spark, folder).select("doc_id", "text")), "pii", pii.BASE_KINDS)
+    """Personal data of each document: counts of e-mail and IP addresses, cards and phones, and all spans.
+
+    Numbers that may be personal data but lack a label nearby are among the spans.
+    """
+    found = pii.scan(documents(spark, folder).select("doc_id", "text"), unsure=True)
+    return _span_digests(found, "pii", pii.BASE_KINDS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.texts import prepare_workers
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT = 40
 #: Countries by the length of their account numbers.
 IBAN_LENGTHS = {
@@ -70,7 +70,7 @@ class Rule:
     """One kind of personal data.
 
     A span's score starts at ``score`` and rises by 0.3 when one of the
-    ``context`` words stands shortly before it; ``least`` is the score needed.
+    ``context`` words stands near it; a span that stays below ``least`` is unsure.
     ``hint`` is a character or digit run without which no span can exist.
     With ``inner``, a span may begin within a match that is not valid.
     """
@@ -147,31 +147,38 @@ RULES = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
-    """``(kind, start, end, score)`` by start, then rule order; offsets in code points, end exclusive."""
+def find_spans(text: str | None, unsure: bool = False) -> list[tuple[str, int, int, float]]:
+    """``(kind, start, end, score)`` by start, then rule order; offsets in code points, end exclusive.
+
+    Numbers that are personal data only in some contexts, and stand in none,
+    are listed only with ``unsure``.
+    """
     found = []
     for order, rule in enumerate(RULES):
         if not text or not rule.hint.search(text):
             continue
         for m in rule.matches(text):
-            before = set(re.findall("[a-z]+", text[max(0, m.start() - CONTEXT) : m.start()].lower()))
-            score = min(1.0, rule.score + 0.3 * any(w in before for w in rule.context))
-            if score >= rule.least:
+            around = f"{text[max(0, m.start() - CONTEXT) : m.start()]} {text[m.end() : m.end() + CONTEXT]}"
+            near = set(re.findall("[a-z]+", around.lower()))
+            score = min(1.0, rule.score + 0.3 * any(w in near for w in rule.context))
+            if unsure or score >= rule.least:
                 found.append((m.start(), order, m.end(), score))
     return [(RULES[order].kind, start, end, score) for start, order, end, score in sorted(found)]
 
 
-def scan(docs: DataFrame, text: str = "text", out: str = "pii") -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", out: str = "pii", unsure: bool = False) -> DataFrame:
     """Add ``out``: the personal data found in each whole text, as an array of spans.
 
     Null and empty texts have none. Rows are scanned one by one: repeated
-    rows, null keys, other columns and empty tables pass through.
+    rows, null keys, other columns and empty tables pass through. With
+    ``unsure``, numbers without the context their kind needs come too, at
+    their lower score.
     """
     prepare_workers(docs.sparkSession)
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t)])
+        return texts.map(lambda t: [dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t, unsure)])
 
     return docs.withColumn(out, spans(F.col(text)))
 

@@ -1,4 +1,4 @@
-from ledgerline.llm import pii
+from ledgerline.llm import jobs, pii
 from tests.llm.corpora import ODD_TEXTS, documents
 
 # Made-up personal data; card and account numbers are public test numbers.
@@ -21,6 +21,7 @@ CASES = {
     ],
     "ssn 123-45-6789": [("ssn", "123-45-6789")],
     "part 123-45-6789": [],
+    "123-45-6789 is my social security number": [("ssn", "123-45-6789")],
 }
 
 
@@ -33,6 +34,17 @@ def test_context_raises_the_score():
     assert pii.find_spans("server 1.2.3.4")[0][3] > pii.find_spans("section 1.2.3.4")[0][3]
 
 
+def test_numbers_far_from_their_label_come_at_a_lower_score(spark, tmp_path):
+    # Made-up number.
+    text = f"ssn of the applicant {'as entered ' * 9}123-45-6789"
+    docs = documents(spark, [text])
+    (span,) = pii.scan(docs, unsure=True).first().pii
+    assert (span.kind, text[span.start : span.end]) == ("ssn", "123-45-6789")
+    assert span.score < pii.find_spans("ssn 123-45-6789")[0][3]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.find_personal_data(spark, str(tmp_path)).first().spans == f"ssn:{span.start}:{span.end}"
+
+
 def test_redaction_and_odd_rows(spark):
     docs = documents(spark, [*ODD_TEXTS, "mail a@b.co, 1.2.3.4!"])
     rows = pii.redact(pii.scan(docs)).orderBy("doc_id").collect()
