@@ -20,8 +20,14 @@ from ledgerline.sources.storage import work_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; texts without letters go."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Keep documents in a language that the labelled ones teach; texts without letters go.
+
+    If no document has a label, all texts with letters are kept.
+    """
+    model = language_id.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

@@ -21,3 +21,11 @@ def test_stages_keep_one_of_each_copy_and_encode_the_rest(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in result.collect()} <= set(range(42))
     assert result.filter("n_tokens < 200").isEmpty()
+
+
+def test_documents_without_language_labels_are_kept(spark, tmp_path):
+    texts = ["one two", None, "", "123 !", "\n日本語", "é"]
+    docs = documents(spark, texts, langs=[None] * len(texts))
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {0, 4, 5}
