@@ -105,10 +105,12 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
                      for i, m in enumerate(masks)])
     keyed = prints.select("fingerprint", F.explode(keys).alias("k")).select("fingerprint", "k.table", "k.bits")
-    crowded = keyed.groupBy("table", "bits").count().filter(F.col("count") > SLICE)
+    crowded = cut(keyed.groupBy("table", "bits").count().filter(F.col("count") > SLICE))
     slices = F.coalesce(F.ceil(F.col("count") / SLICE), F.lit(1)).cast("int")
+    # Each fingerprint of a crowded key is repeated once per slice.
+    repeated = crowded.agg(F.sum(F.col("count") * (slices - 1))).first()[0] or 0
     own = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int")
-    groups = max(1, prints.count() * len(masks) // GROUP_ROWS)
+    groups = max(1, (prints.count() * len(masks) + repeated) // GROUP_ROWS)
     met = (
         keyed.join(crowded, ["table", "bits"], "left")
         .withColumn("slices", slices)

@@ -72,6 +72,16 @@ def test_crowded_keys_lose_no_link(spark, monkeypatch, slice_size):
     assert [found.get(signed(p), signed(p)) for p in prints] == expected
 
 
+def test_crowded_keys_do_not_enlarge_groups(spark, monkeypatch):
+    """All fingerprints share their upper half, so one key holds them all."""
+    monkeypatch.setattr(simhash, "SLICE", 20)
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 1000)
+    monkeypatch.setattr(simhash, "connect", lambda keys, prints, _: (np.array([len(keys)]), np.array([0])))
+    random.seed(2)
+    table = spark.createDataFrame([(p,) for p in random.sample(range(1 << 32), 1200)], "fingerprint long")
+    assert max(r.a for r in simhash.links(table, 3).collect()) < 2 * simhash.GROUP_ROWS
+
+
 def test_every_close_pair_shares_a_mask():
     masks = np.array(simhash.block_masks(3))
     random.seed(9)
