@@ -22,18 +22,17 @@ from pyspark.sql import functions as F
 from ledgerline.llm.texts import SPACE, cut, let, total
 
 #: Statistics that rules may test, as expressions over the columns of :func:`text_statistics`.
+#: A text without words has none of them, so no rule rejects it.
 FEATURES = {
-    "mean_word_chars": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "duplicate_lines_per_word": "n_dup_lines / n_words",
-    "repeated_share": "n_repeat_words / n_words",
-    "distinct_share": "n_distinct_words / n_words",
-    "short_word_share": "n_short_words / n_words",
-    "capitals_share": "n_capitals / word_chars",
+    "mean_word_chars": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "duplicate_lines_per_word": "try_divide(n_dup_lines, n_words)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
+    "distinct_share": "try_divide(n_distinct_words, n_words)",
+    "short_word_share": "try_divide(n_short_words, n_words)",
+    "capitals_share": "try_divide(n_capitals, word_chars)",
 }
 RANGES = 20
-MAX_RULES = 8
-MAX_CONDITIONS = 4
 #: Share of rejected documents that must be of low quality for a rule to be kept.
 LEAST_PRECISION = 0.9
 
@@ -117,8 +116,9 @@ def _holds(rule: Rule) -> Column:
 def learn_rules(labelled: DataFrame, low: str = "low", key: str = "doc_id") -> list[Rule]:
     """Ordered rejection rules from text statistics with a boolean column ``low`` (low quality).
 
-    Rows with a null label or without words are left out. Without rows of low
-    quality the list is empty.
+    Learning ends when no further rule reaches ``LEAST_PRECISION`` on the rows
+    held back to test it. Rows with a null label or without words are left
+    out. Without rows of low quality the list is empty.
     """
     ranges = [i / RANGES for i in range(1, RANGES)]
     rows = labelled.filter(F.col(low).isNotNull() & (F.col("n_words") > 0)).withColumn(
@@ -139,10 +139,7 @@ def learn_rules(labelled: DataFrame, low: str = "low", key: str = "doc_id") -> l
 
     rows = cut(rows.withColumn("ranges", F.array(*[range_of(f) for f in FEATURES])))
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
-        rule = _prune(rows, _grow(rows, cuts, low), low)
-        if not rule:
-            break
+    while rule := _prune(rows, _grow(rows, cuts, low), low):
         rules.append(rule)
         rows = rows.filter(~_holds(rule))
     return rules
@@ -151,7 +148,7 @@ def learn_rules(labelled: DataFrame, low: str = "low", key: str = "doc_id") -> l
 def _grow(rows: DataFrame, cuts: dict[str, list[float]], low: str) -> Rule:
     """Add the condition with the highest information gain until the rule covers only low quality."""
     rule: Rule = ()
-    while len(rule) < MAX_CONDITIONS:
+    while True:
         counts = (
             rows.filter(F.col("grows") & _holds(rule))
             .select(low, F.posexplode("ranges").alias("feature", "range"))

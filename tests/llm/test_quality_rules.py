@@ -63,3 +63,27 @@ def test_no_low_quality_labels_means_no_rules(spark):
     for low in (False, None):
         assert quality_rules.learn_rules(stats.withColumn("low", F.lit(low).cast("boolean"))) == []
     assert stats.select(quality_rules.rejected_by([]).alias("r")).filter("r is not null").isEmpty()
+
+
+def test_rules_apply_to_texts_without_words(spark):
+    rule = tuple(quality_rules.Condition(f, above, 0.0) for f in quality_rules.FEATURES for above in (True, False))
+    stats = quality_rules.text_statistics(documents(spark, ODD_TEXTS))
+    rows = stats.select("n_words", quality_rules.rejected_by([(c,) for c in rule]).alias("r")).collect()
+    assert len(rows) == len(ODD_TEXTS)
+    assert all((r.r is None) == (r.n_words == 0) for r in rows)
+
+
+def test_every_precise_rule_is_learned(spark):
+    """Ten separate bands of word length are of low quality, and each needs a rule of its own."""
+    rows = [
+        (100 * band + i, 100, 400 + 100 * band + i % 5, 0, 0, 50, 10, 0, band % 2 == 1)
+        for band in range(20)
+        for i in range(100)
+    ]
+    columns = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_distinct_words long, "
+    stats = spark.createDataFrame(rows, columns + "n_short_words long, n_capitals long, low boolean")
+    stats = stats.withColumn("n_repeat_words", F.lit(0).cast("long")).checkpoint()
+    rules = quality_rules.learn_rules(stats)
+    assert len(rules) > 8
+    missed = stats.filter(F.col("low") != quality_rules.rejected_by(rules).isNotNull()).count()
+    assert missed < 0.1 * len(rows)
