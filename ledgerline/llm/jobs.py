@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     bpe,
+    decontamination,
     exact_dedup,
     language_id,
     licenses,
@@ -22,8 +23,10 @@ from ledgerline.llm import (
     secret_scan,
     sharding,
     simhash,
+    spelling,
+    whitening,
 )
-from ledgerline.llm.texts import cut, documents
+from ledgerline.llm.texts import cut, documents, total
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 16
@@ -157,3 +160,44 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = pii.scan(documents(spark, folder).select("doc_id", "text"), unsure=True)
     return _span_digests(found, "pii", pii.BASE_KINDS)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in ten-word passages of a benchmark item, and which items these are."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontamination.passages(documents(spark, folder), benchmark, span=10)
+    names = F.sort_array(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def group_spelling_variants(words: DataFrame) -> DataFrame:
+    """The usual form of each word of five letters or more that occurs at least three times in ``words``."""
+    return spelling.spelling_variants(spelling.vocabulary(words, least_length=5, least_count=3))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the 32 strongest components, in 64ths, with its exact distance from the mean."""
+    rows = whitening.usable(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    rows = rows.select("vec_id", steps.alias("vector"))
+    model = whitening.fit(rows, count=32)
+    n, sums = F.lit(model.n).cast("long"), F.array(*map(F.lit, model.sums)).cast("array<long>")
+    apart = F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s))
+    explained = F.array(*map(F.lit, (model.variances / (model.total_variance or 1.0)).tolist())).cast("array<double>")
+    spread = whitening.whiten(rows.withColumn("deviation", total(apart)), model)
+    return spread.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
