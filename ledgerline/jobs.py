@@ -26,6 +26,7 @@ from ledgerline.plans import (
     promotions,
     quality,
     questions,
+    refresh,
     reports,
     views,
 )
@@ -137,6 +138,7 @@ def writing(report: Callable[..., DataFrame], name: str, **params) -> Job:
 
 
 publish_reporting_views = writing(views.publish_reporting_views, "publish_reporting_views")
+refresh_report_tables = writing(refresh.refresh_report_tables, "refresh_report_tables")
 
 # Data quality.
 check_unique = on_star(quality.check_unique)

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.conform import conform
 from ledgerline.functions.measures import with_line_amounts
 from ledgerline.operators.dense_keys import assign_keys, dense_number
-from ledgerline.operators.merge import upsert
 from ledgerline.sources import storage
 from ledgerline.sources.calendar import calendar_from_bounds
 from ledgerline.sources.defaults import DEFAULTS, apply_defaults
+from ledgerline.sources.ranged import WIDTH, RangedTables
 from ledgerline.sources.schema import REPEATED_ROW_TABLES, SCHEMAS, TABLES
 from ledgerline.sources.star import Star
 
@@ -268,20 +268,20 @@ def derive_full_returns(star: Star, target: str, **params) -> DataFrame:
     )
 
 
-def merge_order_lines(target_root: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw order lines into the curated lines table at ``target_root`` by line id.
+def merge_order_lines(target: str, batch: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Merge a batch of raw order lines into the curated lines at ``target`` by line id; return the merged table.
 
     The batch is de-duplicated and given its amounts; batch lines replace
-    curated lines with the same id and add new ones. The merged table is
-    written as the next version of the table (the current one stays intact
-    until the new one has committed) and returned as written. Applying the
-    same batch again leaves the contents unchanged.
+    curated lines with the same id and add new ones. Only the ranges of
+    ``width`` line ids that the batch touches are rewritten, and readers see
+    the merge once it is complete. Applying the same batch again leaves the
+    contents unchanged.
     """
-    spark = batch.sparkSession
-    current = conform(storage.read_current(spark, target_root), LINE_AMOUNTS)
+    tables = RangedTables(batch.sparkSession, target)
     incoming = conform(with_line_amounts(batch), LINE_AMOUNTS)
-    path = storage.write_new_version(upsert(current, incoming, "line_item_id"), target_root)
-    return conform(spark.read.parquet(path), LINE_AMOUNTS)
+    tables.merge("fact_order_line_items", incoming, "line_item_id", width)
+    tables.commit()
+    return tables.read("fact_order_line_items", incoming.schema)
 
 
 def sample_returns_per_category(

@@ -305,6 +305,11 @@ def flag_rows(star: Star, table: str) -> DataFrame:
     return df.select(*cols, rules.alias("broken_rules"))
 
 
+def clean_rows(star: Star, table: str) -> DataFrame:
+    """A table's distinct rows that break no rule."""
+    return flag_rows(star, table).filter(F.size("broken_rules") == 0).drop("broken_rules")
+
+
 def quarantine_invalid_rows(star: Star, target: str) -> DataFrame:
     """Split each fact and bridge table's distinct rows into clean and quarantined rows.
 

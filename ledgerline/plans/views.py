@@ -31,6 +31,7 @@ from ledgerline.plans.base import (
     scoped_lines,
     with_product,
 )
+from ledgerline.sources import storage
 from ledgerline.sources.star import Star, shared
 
 BASE_SALES = (
@@ -540,11 +541,17 @@ def publish_reporting_views(star: Star, target: str, as_of: str = "2025-12-31")
 
     Views and the sums they share are each computed once, and higher tiers
     read the lower ones, so all views show the tables as of one publication.
+    Names are registered once all views are written; until then, and after a
+    failed run, they show the publication before.
     """
-    stored = star.storing(target)
+    stored = star.storing(storage.next_edition(star.spark, target))
+    views = {
+        name: build(stored, as_of) if name == "vw_rep_performance_scorecard" else build(stored)
+        for name, build in VIEWS.items()
+    }
+    storage.publish_edition(star.spark, target)
     counts = []
-    for name, build in VIEWS.items():
-        view = build(stored, as_of) if name == "vw_rep_performance_scorecard" else build(stored)
+    for name, view in views.items():
         view.createOrReplaceTempView(name)
         counts.append(view.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
     return conform(reduce(DataFrame.unionByName, counts), "view_name string, row_count bigint")

@@ -9,6 +9,11 @@ A *versioned* table is a folder of ``v<N>`` sub-folders: a new version is
 written beside the old ones and becomes current only once its write has
 committed (Spark's ``_SUCCESS`` marker), so readers never see a half-written
 version and the input of a job is never overwritten by its own output.
+
+An *edition* is a set of tables that readers see change together. Two
+folders take turns: a run writes the one that nobody reads and then publishes
+it with an empty marker file, so a run that fails leaves the last edition as
+it was. Readers have until the run after next to finish. One writer at a time.
 """
 
 from __future__ import annotations
@@ -113,3 +118,29 @@ def write_new_version(df: DataFrame, root: str) -> str:
     path = f"{root}/v{(max(taken) if taken else 0) + 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def _last_edition(spark: SparkSession, root: str) -> int:
+    numbers = [int(m.group(1)) for n in list_dir(spark, root) if (m := re.fullmatch(r"published-(\d+)", n))]
+    return max(numbers, default=0)
+
+
+def _edition_path(root: str, number: int) -> str:
+    return f"{root}/{'odd' if number % 2 else 'even'}"
+
+
+def next_edition(spark: SparkSession, root: str) -> str:
+    """The folder in which to write the next edition of the tables at ``root``."""
+    return _edition_path(root, _last_edition(spark, root) + 1)
+
+
+def publish_edition(spark: SparkSession, root: str) -> None:
+    """Make what was written to :func:`next_edition` the edition that readers get."""
+    fs, marker = _hadoop_fs(spark, f"{root}/published-{_last_edition(spark, root) + 1}")
+    fs.create(marker).close()
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last published edition, if there is one."""
+    number = _last_edition(spark, root)
+    return _edition_path(root, number) if number else None
