@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import (
     analytics,
     approx,
+    baskets,
+    controls,
     corrected,
     coverage,
     hierarchy,
@@ -189,3 +191,11 @@ revenue_forecast_by_country = on_star(models.revenue_forecast_by_country)
 promotion_uplift = on_star(promotions.promotion_uplift)
 cohort_retention = on_star(promotions.cohort_retention)
 rep_territory_coverage = on_star(coverage.rep_territory_coverage)
+
+# Controls and market baskets.
+credit_exposure = on_star(controls.credit_exposure)
+daily_order_backlog = on_star(controls.daily_order_backlog)
+audit_returns = on_star(controls.audit_returns)
+duplicate_customer_accounts = on_star(controls.duplicate_customer_accounts)
+products_bought_together = on_star(baskets.products_bought_together)
+recommend_products = on_star(baskets.recommend_products)
