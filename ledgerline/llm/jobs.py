@@ -49,7 +49,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _span_digests(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+def _span_digests(found: DataFrame, spans: str, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     """Counts of the base ``kinds``, a digest of their spans, and all spans as text."""
 
     def written(chosen: Column) -> Column:
@@ -62,7 +62,7 @@ def _span_digests(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataF
     base = F.filter(spans, lambda s: s["kind"].isin(*kinds))
     counts = [count(k) for k in kinds]
     digest = F.sha2(written(base), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, written(F.col(spans)).alias("spans"))
+    return found.select("doc_id", *counts, digest, written(F.col(spans)).alias("spans"), *more)
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,12 +154,14 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data of each document: counts of e-mail and IP addresses, cards and phones, and all spans.
+    """Personal data of each document: counts of e-mail and IP addresses, cards and phones, all spans, their scores.
 
-    Numbers that may be personal data but lack a label nearby are among the spans.
+    Numbers that may be personal data but lack a label nearby are among the
+    spans, at a lower score.
     """
     found = pii.scan(documents(spark, folder).select("doc_id", "text"), unsure=True)
-    return _span_digests(found, "pii", pii.BASE_KINDS)
+    scores = F.transform("pii.score", lambda s: F.format_number(s, 1))
+    return _span_digests(found, "pii", pii.BASE_KINDS, F.array_join(scores, ",").alias("scores"))
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

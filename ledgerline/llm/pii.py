@@ -7,8 +7,9 @@ checksums confirm them, and words nearby adjust each span's score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from ledgerline.llm.texts import prepare_workers
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: Characters before and after a span in which context words count.
 CONTEXT = 40
+_LOCAL = frozenset(ascii_letters + digits + "._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Countries by the length of their account numbers.
 IBAN_LENGTHS = {
     15: "NO",
@@ -42,10 +45,10 @@ IBAN_LENGTHS = {
 }
 
 
-def luhn(digits: str) -> bool:
+def luhn(number: str) -> bool:
     """Whether a card number's check digit is right."""
-    doubled = [int(d) for d in digits[-2::-2]]
-    return (sum(map(int, digits[-1::-2])) + sum(2 * d - 9 * (d > 4) for d in doubled)) % 10 == 0
+    doubled = [int(d) for d in number[-2::-2]]
+    return (sum(map(int, number[-1::-2])) + sum(2 * d - 9 * (d > 4) for d in doubled)) % 10 == 0
 
 
 def mod97(account: str) -> bool:
@@ -61,6 +64,19 @@ def _iban() -> re.Pattern:
     return re.compile(rf"\b(?:{known}|{other})")
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, found outwards from each ``@`` so that long runs of letters are read once."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < at and (host := _HOST.match(text, at + 1)):
+            end = host.end()
+            yield start, end
+        at = text.find("@", max(end, at + 1))
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -73,10 +89,11 @@ class Rule:
     ``context`` words stands near it; a span that stays below ``least`` is unsure.
     ``hint`` is a character or digit run without which no span can exist.
     With ``inner``, a span may begin within a match that is not valid.
+    Searches take time in proportion to the text, whatever it holds.
     """
 
     kind: str
-    pattern: re.Pattern
+    pattern: re.Pattern | Callable[[str], Iterator[tuple[int, int]]]
     valid: object
     hint: re.Pattern
     score: float = 0.6
@@ -84,13 +101,16 @@ class Rule:
     context: tuple[str, ...] = ()
     inner: bool = False
 
-    def matches(self, text: str) -> Iterator[re.Match]:
-        """Valid matches from left to right."""
+    def matches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Start and end of the valid matches from left to right."""
+        if not isinstance(self.pattern, re.Pattern):
+            yield from self.pattern(text)
+            return
         at = 0
         while m := self.pattern.search(text, at):
             valid = self.valid(m.group())
             if valid:
-                yield m
+                yield m.span()
             at = m.start() + 1 if self.inner and not valid else m.end()
 
 
@@ -98,7 +118,7 @@ class Rule:
 RULES = (
     Rule(
         "email",
-        re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+        _emails,
         lambda s: True,
         re.compile("@"),
         score=0.9,
@@ -106,7 +126,7 @@ RULES = (
     ),
     Rule(
         "ip",
-        re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+        re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
         lambda s: all(int(part[-9:]) <= 255 and len(part.lstrip("0")) <= 3 for part in s.split(".")),
         re.compile(r"[0-9]\.[0-9]"),
         context=("ip", "host", "server", "address"),
@@ -157,12 +177,12 @@ def find_spans(text: str | None, unsure: bool = False) -> list[tuple[str, int, i
     for order, rule in enumerate(RULES):
         if not text or not rule.hint.search(text):
             continue
-        for m in rule.matches(text):
-            around = f"{text[max(0, m.start() - CONTEXT) : m.start()]} {text[m.end() : m.end() + CONTEXT]}"
+        for start, end in rule.matches(text):
+            around = f"{text[max(0, start - CONTEXT) : start]} {text[end : end + CONTEXT]}"
             near = set(re.findall("[a-z]+", around.lower()))
             score = min(1.0, rule.score + 0.3 * any(w in near for w in rule.context))
             if unsure or score >= rule.least:
-                found.append((m.start(), order, m.end(), score))
+                found.append((start, order, end, score))
     return [(RULES[order].kind, start, end, score) for start, order, end, score in sorted(found)]
 
 

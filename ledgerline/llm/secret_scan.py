@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import let
+from ledgerline.llm.texts import let, stored
 from ledgerline.llm.trigrams import trigram_query
 
 
@@ -76,6 +76,17 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return held.select("doc_id", kinds.alias("kinds")).filter(F.size("kinds") > 0)
 
 
+def _running_totals(values: Column) -> Column:
+    """Sum of each element and all before it, in as many passes as the number of elements has binary digits."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int"))
+
+    def add(sums: Column, k: Column) -> Column:
+        apart = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(sums, lambda v, i: v + F.when(i >= apart, F.get(sums, i - apart)).otherwise(0))
+
+    return F.aggregate(passes, values, add)
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of a rule's leftmost non-overlapping matches, in code points.
 
@@ -87,18 +98,15 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
 
     def located(matches: Column) -> Column:
         gaps = F.split(text, rule.pattern)
+        steps = F.transform(matches, lambda m, i: F.length(m))
+        ends = let(gaps, lambda g: _running_totals(F.transform(steps, lambda n, i: n + F.length(F.get(g, i)))))
         sizes = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.least else matches
-        parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), sizes.alias("group"))
-
-        def step(state: Column, part: Column) -> Column:
-            start = state["at"] + F.length(part["gap"])
-            end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-            span = F.array(F.struct(start.alias("start"), F.lit(order).alias("rule"), end.alias("end")))
-            passes = F.length(part["group"]) >= max(1, rule.least)
-            found = F.when(passes, F.concat(state["found"], span)).otherwise(state["found"])
-            return F.struct(end.alias("at"), found.alias("found"))
-
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+        parts = F.arrays_zip(ends.alias("end"), steps.alias("length"), sizes.alias("group"))
+        passing = F.filter(parts, lambda p: F.length(p["group"]) >= max(1, rule.least))
+        return F.transform(
+            passing,
+            lambda p: F.struct((p["end"] - p["length"]).alias("start"), F.lit(order).alias("rule"), p["end"].alias("end")),
+        )
 
     return let(
         F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.when(F.size(m) > 0, located(m)).otherwise(none)
@@ -116,7 +124,8 @@ def scan(
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({g for q in queries.values() for a in q for g in a})
-    found = candidates(trigram_index(docs, trigrams, key, text), queries).select(
+    # Written first: while candidates are few, Spark sends them to the texts instead of moving all texts.
+    found = stored(candidates(trigram_index(docs, trigrams, key, text), queries)).select(
         F.col("doc_id").alias("_key"), F.col("kinds").alias("_kinds")
     )
     body = F.coalesce(F.col(text), F.lit(""))

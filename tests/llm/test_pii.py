@@ -1,3 +1,7 @@
+import random
+import re
+import time
+
 from ledgerline.llm import jobs, pii
 from tests.llm.corpora import ODD_TEXTS, documents
 
@@ -42,7 +46,7 @@ def test_numbers_far_from_their_label_come_at_a_lower_score(spark, tmp_path):
     assert (span.kind, text[span.start : span.end]) == ("ssn", "123-45-6789")
     assert span.score < pii.find_spans("ssn 123-45-6789")[0][3]
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert jobs.find_personal_data(spark, str(tmp_path)).first().spans == f"ssn:{span.start}:{span.end}"
+    assert jobs.find_personal_data(spark, str(tmp_path)).first()[-2:] == (f"ssn:{span.start}:{span.end}", "0.4")
 
 
 def test_redaction_and_odd_rows(spark):
@@ -51,3 +55,41 @@ def test_redaction_and_odd_rows(spark):
     assert rows[-1].text == "mail <email>, <ip>!"
     assert [r.text for r in rows[:-1]] == ODD_TEXTS
     assert pii.scan(docs.limit(0)).count() == 0
+
+
+def plain_spans(text):
+    """The base kinds by their plain expressions, leftmost matches first, failing ones dropped."""
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(x) <= 255 for x in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(re.sub("[^0-9]", "", s)) <= 19 and luhn(s)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(re.sub("[^0-9]", "", s)) <= 15),
+    }
+    order = list(kinds)
+    found = [(m.start(), order.index(k), m.end()) for k, (p, ok) in kinds.items() for m in re.finditer(p, text) if ok(m[0])]
+    return [(order[kind], start, end) for start, kind, end in sorted(found)]
+
+
+def luhn(span):
+    total = 0
+    for i, d in enumerate(reversed(re.sub("[^0-9]", "", span))):
+        d = int(d) * (1 + i % 2)
+        total += d - 9 * (d > 9)
+    return total % 10 == 0
+
+
+def test_base_spans_equal_plain_expressions():
+    random.seed(10)
+    parts = ["a", "b.c", "@", "@", ".", "-", "_x", "+", "1", "25", "192.168", "4111 1111 1111 1111", " ", "é", "(555)", "0", "%"]
+    for _ in range(20_000):
+        text = "".join(random.choices(parts, k=random.randint(1, 14)))
+        found = [s[:3] for s in pii.find_spans(text, unsure=True) if s[0] in pii.BASE_KINDS]
+        assert found == plain_spans(text), text
+
+
+def test_long_runs_take_seconds():
+    size = 10**6
+    began = time.monotonic()
+    for text in ("x" * size + " a@b.cc", "1" * size + ".2 a@b.cc", "+1" + " " * size + "a@b.cc", "A" * size + "12 a@b.cc", "1." * size + " a@b.cc"):
+        assert ("email", len(text) - 6, len(text)) in [s[:3] for s in pii.find_spans(text, unsure=True)]
+    assert time.monotonic() - began < 30

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from ledgerline.llm import secret_scan
 from ledgerline.llm.secret_scan import RULES
@@ -45,3 +46,12 @@ def test_trigram_queries_are_satisfied_by_every_match():
     assert {frozenset({"abc"}), frozenset({"xyz"})} == set(trigram_query("(abc|xyz)+"))
     assert trigram_query("(abc|x)") is None
     assert trigram_query("ab?cd") == sorted([frozenset({"abc", "bcd"}), frozenset({"acd"})], key=sorted)
+
+
+def test_a_long_list_of_hashes_is_scanned_in_seconds(spark):
+    # Made-up hashes, a megabyte of them.
+    text = "\n".join(f"{i:032x}" for i in range(30_000))
+    began = time.monotonic()
+    (row,) = secret_scan.scan(documents(spark, [text])).collect()
+    assert time.monotonic() - began < 30
+    assert [tuple(s) for s in row.secrets] == brute_force(text)
