@@ -27,8 +27,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = language_id.train(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model)
-    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    # Documents travel in one column, so that none of theirs can clash with the prediction's.
+    found = language_id.identify(docs.select(F.struct("*").alias("document")), model, text="document.text")
+    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
