@@ -92,7 +92,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence families each document names, with the spans of their paragraphs."""
+    """Licence families under which each document states to be licensed, with the spans of these statements."""
     docs = documents(spark, folder).select("doc_id", "text")
     found = licenses.scan(docs, licenses.train(docs))
     spans = F.transform("licenses", lambda s: F.concat_ws(":", s["family"], s["start"], s["end"]))

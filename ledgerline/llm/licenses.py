@@ -1,19 +1,22 @@
-"""Find licence notices in texts and name their licence families.
-
-Paragraphs run up to a blank line, so notices may be wrapped and stand behind
-comment marks. A notice is located where neighbouring words hold most of its
-word pairs. The words it shares with the text are then classified by a logistic
-regression on word n-grams, trained on varied copies of known notices against
-lines of the corpus and notices of no listed family. A notice held in part
-counts as unknown unless its probability reaches a level calibrated on examples
-left out of training. Every family found is reported, also several in one sentence.
+"""Find licence statements in texts and name their licence families.
+
+Texts are cut into paragraphs, so notices may be wrapped and stand behind
+comment marks, and paragraphs into sentences. A logistic regression on word
+n-grams says whether a sentence licenses something and under which families.
+It is trained on ways to state a licence, filled with the names of known and of
+made-up licences, against sentences of the corpus, some with a licence's name in
+them. The levels from which it is believed are calibrated on examples left out
+of training. A family counts only if one of its templates confirms it; a licence
+statement without a confirmed family is reported as unknown.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,187 +25,172 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import prepare_workers
 
-#: Public notices of common licence families.
+#: Names by which common licence families are called.
+NAMES = {
+    "AGPL": ("AGPL", "GNU Affero General Public License"),
+    "Apache-2.0": ("Apache-2.0", "Apache License, Version 2.0", "Apache License 2.0"),
+    "BSD": ("BSD", "BSD-3-Clause"),
+    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-NC": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "GPL": ("GPL", "GNU General Public License"),
+    "ISC": ("ISC",),
+    "LGPL": ("LGPL", "GNU Lesser General Public License"),
+    "MIT": ("MIT",),
+    "MPL-2.0": ("MPL-2.0", "Mozilla Public License"),
+    "Unlicense": ("Unlicense",),
+}
+#: Public notices that license without a name.
 NOTICES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Use of this source code is governed by a BSD-style license",
-        "Released under the BSD License",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ),
-    "CC-BY": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-        "Licensed under CC BY 4.0",
-    ),
-    "CC-BY-NC": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Licensed under CC BY-NC 4.0",
-    ),
-    "CC-BY-SA": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "Licensed under CC BY-SA 4.0",
+    "Apache-2.0": ("you may not use this file except in compliance with the License",),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ),
-    "LGPL": (
-        "This library is licensed under the GNU Lesser General Public License, version 2.1",
-        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-    ),
-    "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "SPDX-License-Identifier: MIT",
-    ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-}
-#: Word pairs that tell families with nearly equal notices apart; a place must hold one of its family's.
-NAMES = {
-    "CC-BY": {("attribution", "4.0"), ("by", "4.0")},
-    "CC-BY-NC": {("attribution", "noncommercial"), ("by", "nc")},
-    "CC-BY-SA": {("sharealike", "4.0"), ("sa", "4.0")},
-    "GPL": {("gnu", "general"), ("identifier", "gpl")},
-    "LGPL": {("gnu", "lesser")},
+    "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
-#: Notices of no listed family, which teach the unknown class.
-OTHER_NOTICES = (
-    "All rights reserved. No part of this work may be copied without written permission",
+#: Ways to state a licence; braces stand for its name.
+STATEMENTS = (
+    "Licensed under the {}",
+    "Licensed under the {} License",
+    "Released under the {} License",
+    "This work is licensed under {}",
+    "This work is licensed under a {} International License",
+    "This library is licensed under the {}, version 2.1",
+    "it under the terms of the {} as published by the Free Software Foundation",
+    "This Source Code Form is subject to the terms of the {}",
+    "Use of this source code is governed by a {}-style license",
+    "distributed under a {} license that can be found in the LICENSE file",
+    "The source is {} licensed",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+    "SPDX-License-Identifier: {}-or-later",
+)
+#: Statements of no listed family.
+OTHER_STATEMENTS = (
+    "All rights reserved",
+    "No part of this work may be copied without written permission",
     "Licensed under the terms of the enclosed agreement",
-    "Released under a proprietary license",
-    "This work is in the public domain",
-    "See the License for the specific language governing permissions and limitations",
-    "Licensed to the customer under contract, version 3",
+    "Licensed to the customer under contract",
+    "Use is subject to the terms of the license agreement",
 )
-NONE = ""
-#: Corpus paragraphs used in training at most.
+#: A text without any of these licenses nothing.
+CUE = re.compile(r"licen[cs]|permi[ts]|spdx|public\s+domain|all\s+rights|terms\s+of", re.IGNORECASE)
+UNKNOWN = "unknown"
+#: Words that license something wherever they stand next to a name.
+STRONG = {"licensed", "license", "spdx", "released"}
+#: Corpus sentences used in training at most.
 SAMPLE = 2000
-#: Share of a notice's word pairs that a place must hold.
+#: Share of a notice's word pairs that a sentence must hold.
 CONFIRMED = 0.8
-#: Other words that may stand between those of a notice.
-BETWEEN = 20
+#: Words classified together; longer sentences are read in windows that overlap by half.
+WINDOW = 40
 #: Words that open a comment line in some languages.
 COMMENT_WORDS = ("dnl", "rem")
-#: Share of left-out paragraphs without a listed licence that may reach the accepted probability.
+#: Share of left-out sentences of other kinds that may reach a class's accepted probability.
 FALSE_ALARMS = 0.001
 _TOKEN = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_SENTENCE_END = re.compile(r"[.!?;][^\w\s]*(?=\s)(?!\s+[a-z0-9])")
 
 
-def tokens(paragraph: str) -> list[str]:
-    return _TOKEN.findall(paragraph.lower())
+def tokens(text: str) -> list[str]:
+    return _TOKEN.findall(text.lower())
 
 
-def pairs(words: list[str]) -> set[tuple[str, str]]:
-    return set(zip(words, words[1:]))
+def ngrams(words: list[str]) -> set[tuple[str, ...]]:
+    return {(w,) for w in words} | set(zip(words, words[1:]))
 
 
-def ngrams(words: list[str]) -> set[tuple[str, ...]]:
-    return {(w,) for w in words} | pairs(words)
+def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start and end of the lines a sentence stands on, and its words, in windows; paragraphs end sentences."""
+    words: list[tuple[str, int, int]] = []
+    start = 0
 
+    def windows() -> Iterator[tuple[int, int, list[str]]]:
+        for at in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
+            part = words[at : at + WINDOW]
+            yield part[0][1], part[-1][2], [w for w, _, _ in part]
 
-def paragraphs(text: str) -> Iterator[list[tuple[int, int, list[str]]]]:
-    """Runs of lines with words, each line as start, end and words; comment marks are left out."""
-    lines, start = [], 0
     for line in text.split("\n"):
-        words = tokens(line)
-        if words and words[0] in COMMENT_WORDS:
-            del words[0]
-        if words:
-            lines.append((start, start + len(line), words))
-        elif lines:
-            yield lines
-            lines = []
-        start += len(line) + 1
-    if lines:
-        yield lines
-
-
-def places(words: list[str], notice: set[tuple[str, str]]) -> Iterator[tuple[int, int, set[tuple[str, str]]]]:
-    """First word, last word and held pairs of each place in ``words`` that holds most of ``notice``."""
-    hits = [(i, pair) for i, pair in enumerate(zip(words, words[1:])) if pair in notice]
-
-    def held_from(first: int) -> tuple[set[tuple[str, str]], int]:
-        held, last = set(), first
-        for k in range(first, len(hits)):
-            if hits[k][0] - hits[first][0] >= len(notice) + BETWEEN or len(held) == len(notice):
-                break
-            if hits[k][1] not in held:
-                held.add(hits[k][1])
-                last = k
-        return held, last
-
-    first = 0
-    while first < len(hits):
-        held, last = held_from(first)
-        if len(held) < CONFIRMED * len(notice):
-            first += 1
-            continue
-        while first < last:  # leave out earlier words that the notice does not need
-            later, end = held_from(first + 1)
-            if len(later) < len(held) or len(later) == len(held) and end > last:
-                break
-            first, held, last = first + 1, later, end
-        yield hits[first][0], hits[last][0] + 1, held
-        first = last + 1
+        end = start + len(line)
+        pieces = _SENTENCE_END.split(line + "\n")
+        found = [tokens(piece) for piece in pieces]
+        if found[0] and found[0][0] in COMMENT_WORDS:
+            del found[0][0]
+        if words and not any(found):
+            yield from windows()
+            words = []
+        for number, piece in enumerate(found):
+            if number and words:
+                yield from windows()
+                words = []
+            words += [(w, start, end) for w in piece]
+        start = end + 1
+    if words:
+        yield from windows()
 
 
 @dataclass
 class LicenseModel:
-    """Weights of notice n-grams per family, and the probability from which a family is accepted."""
+    """Weights of word n-grams for the classes "licenses something" and each family, with accepted probabilities."""
 
     families: list[str]
     vocabulary: dict[tuple[str, ...], int]
     weights: np.ndarray
-    accepted: float = 0.5
+    accepted: np.ndarray
 
     def __post_init__(self):
-        self.templates = {f: [pairs(tokens(n)) for n in ns] for f, ns in NOTICES.items()}
-        self.pairs = set().union(*(t for ts in self.templates.values() for t in ts))
-
-    def probabilities(self, places: list[set[tuple[str, ...]]]) -> np.ndarray:
-        """Probability of each family for each set of n-grams."""
-        rows = np.zeros((len(places), len(self.vocabulary) + 1))
-        rows[:, -1] = 1
-        for row, held in zip(rows, places):
-            row[[self.vocabulary[g] for g in held if g in self.vocabulary]] = 1
-        return _softmax(rows @ self.weights)
-
-    def notices(self, words: list[str]) -> Iterator[tuple[str, int, int, float]]:
-        """Family, first word, last word and probability of each notice in a paragraph."""
-        met = pairs(words) & self.pairs
-        for family, templates in self.templates.items():
-            for notice in templates:
-                if len(met & notice) < CONFIRMED * len(notice):
-                    continue
-                for first, last, held in places(words, notice):
-                    if family in NAMES and not held & NAMES[family]:
-                        continue
-                    shared = {(w,) for pair in held for w in pair} | held
-                    score = float(self.probabilities([shared])[0][self.families.index(family)])
-                    if held == notice or score >= self.accepted:
-                        yield family, first, last, score
+        self.names = {f: [ngrams(tokens(n)) for n in names] for f, names in NAMES.items()}
+        self.notices = {f: [ngrams(tokens(n)) for n in notices] for f, notices in NOTICES.items()}
+
+    def probabilities(self, held: set[tuple[str, ...]]) -> np.ndarray:
+        """Of each class, for a sentence with these n-grams."""
+        return _sigmoid(self.weights[[-1, *(self.vocabulary[g] for g in held if g in self.vocabulary)]].sum(axis=0))
+
+    def confirmed(self, family: str, held: set[tuple[str, ...]]) -> bool:
+        """Whether the n-grams hold a name of the family, or most of one of its notices."""
+        return any(name <= held for name in self.names[family]) or any(
+            len(notice & held) >= CONFIRMED * len(notice) for notice in self.notices.get(family, ())
+        )
+
+    def classify(self, words: list[str]) -> list[tuple[str, float]]:
+        """Licence families that a sentence states, with their probabilities."""
+        held = ngrams(words)
+        scores = self.probabilities(held)
+        believed = scores >= self.accepted
+        if not believed[0]:
+            return []
+        found = [
+            (family, float(score))
+            for family, score, b in zip(self.families, scores[1:], believed[1:])
+            if b and self.confirmed(family, held)
+        ]
+        return found or [(UNKNOWN, float(scores[0]))]
 
     def find(self, text: str | None) -> list[dict]:
-        """Licence notices of a whole text, with code point offsets of the lines they stand on."""
+        """Licence statements of a whole text, with code point offsets of the lines they stand on."""
+        if not text or not CUE.search(text):
+            return []
         found = []
-        for lines in paragraphs(text or ""):
-            line_of = [(start, end) for start, end, words in lines for _ in words]
-            spans = []
-            for family, first, last, score in self.notices([w for *_, words in lines for w in words]):
-                spans.append({"family": family, "start": line_of[first][0], "end": line_of[last][1], "score": score})
-            found += _merged(spans)
-        return found
+        for start, end, words in sentences(text):
+            if CUE.search(" ".join(words)):
+                found += [{"family": f, "start": start, "end": end, "score": p} for f, p in self.classify(words)]
+        return _merged(found)
 
 
 def _merged(spans: list[dict]) -> list[dict]:
-    """One span for those of a family that share a line, in order of the text."""
+    """One span for those of a family that share a line, in order of the text.
+
+    An unknown one that shares a line with a known one is a part of it.
+    """
+    known = sorted((s["start"], s["end"]) for s in spans if s["family"] != UNKNOWN)
+    reached = [0, *accumulate((end for _, end in known), max)]
+
+    def apart(span: dict) -> bool:
+        return reached[bisect_left(known, (span["end"],))] <= span["start"]
+
+    spans = [s for s in spans if s["family"] != UNKNOWN or apart(s)]
     merged: list[dict] = []
     for span in sorted(spans, key=lambda s: (s["family"], s["start"])):
         last = merged[-1] if merged else None
@@ -213,56 +201,90 @@ def _merged(spans: list[dict]) -> list[dict]:
     return sorted(merged, key=lambda s: (s["start"], s["family"]))
 
 
-def _softmax(values: np.ndarray) -> np.ndarray:
-    powers = np.exp(values - values.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
-
-
-def fit(corpus: list[str], copies: int = 60, steps: int = 300, seed: int = 0) -> LicenseModel:
-    """Train on varied copies of the notices against ``corpus`` paragraphs and other notices."""
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
+
+
+def _examples(corpus: list[str], copies: int, random: np.random.Generator) -> Iterator[tuple[list[str], tuple[str, ...]]]:
+    """Words and classes of the training sentences; those that license nothing have no class."""
+    plain = [words for text in corpus if not CUE.search(text) and (words := tokens(text))]
+    odd = [w for words in plain for w in words] or ["some", "other", "name"]
+
+    def varied(sentence: str) -> list[str]:
+        return [w for w in tokens(sentence) if random.random() > 0.05]
+
+    def stated(*names: str) -> list[str]:
+        before, after = STATEMENTS[random.integers(len(STATEMENTS))].split("{}")
+        return [*varied(before), *tokens(" or the ".join(names)), *varied(after)]
+
+    families = list(NAMES)
+    common = [w for s in STATEMENTS for w in tokens(s) if w not in STRONG]
+    for text in corpus:
+        yield tokens(text), ()
+    for family, names in NAMES.items():
+        for name in names:
+            for _ in range(copies):
+                yield stated(name), ("", family)
+                # The name in another sentence licenses nothing, nor do common words of statements in any order.
+                around = plain[random.integers(len(plain))][:20] if plain else []
+                yield [*around, *tokens(name), *around[::-1]], ()
+                mixed = [common[i] for i in random.integers(len(common), size=random.integers(12))]
+                yield [*mixed[::2], *tokens(name), *mixed[1::2]], ()
+        for _ in range(copies):
+            other = families[random.integers(len(families))]
+            yield stated(names[0], NAMES[other][0]), ("", family, other)
+    for family, notices in NOTICES.items():
+        for notice in notices:
+            yield from ((varied(notice), ("", family)) for _ in range(copies))
+    for _ in range(copies * len(families)):
+        made_up = " ".join(odd[i] for i in random.integers(len(odd), size=random.integers(1, 4)))
+        yield stated(made_up), ("",)
+        yield varied(OTHER_STATEMENTS[random.integers(len(OTHER_STATEMENTS))]), ("",)
+
+
+def fit(corpus: list[str], copies: int = 40, steps: int = 300, seed: int = 0) -> LicenseModel:
+    """Train on statements of known and made-up licences against ``corpus`` sentences.
+
+    Corpus sentences that themselves state a licence are left out.
+    """
     random = np.random.default_rng(seed)
-    families = [NONE, *NOTICES]
-    known = {g for ns in NOTICES.values() for n in ns for g in ngrams(tokens(n))}
-    known |= {g for n in OTHER_NOTICES for g in ngrams(tokens(n))}
-    vocabulary = {g: i for i, g in enumerate(sorted(known))}
-    model = LicenseModel(families, vocabulary, np.zeros((len(vocabulary) + 1, len(families))))
-    notices = [t for ts in model.templates.values() for t in ts]
-    # The corpus holds notices too; those must not teach the unknown class.
-    plain = [w for w in map(tokens, corpus) if not any(len(pairs(w) & t) >= 0.5 * len(t) for t in notices)]
-    examples = [(w, 0) for w in plain]
-
-    def varied(words: list[str]) -> list[str]:
-        """A copy that lost a word now and then and may stand within other text."""
-        kept = [w for w in words if random.random() > 0.05]
-        around = plain[random.integers(len(plain))] if plain and random.random() < 0.5 else []
-        at = random.integers(len(around) + 1)
-        return [*around[:at], *kept, *around[at:]]
-
-    for number, family in enumerate(families):
-        for notice in NOTICES.get(family, OTHER_NOTICES):
-            examples += [(varied(tokens(notice)), number) for _ in range(copies)]
-    order = random.permutation(len(examples))
-    examples = [examples[i] for i in order]
-    rows = np.zeros((len(examples), len(vocabulary) + 1))
+    stated = (*NAMES.values(), *NOTICES.values(), OTHER_STATEMENTS, ("licensed under", "license identifier"))
+    templates = [ngrams(tokens(text)) for texts in stated for text in texts]
+    corpus = [c for c in corpus if not (CUE.search(c) and any(len(t & ngrams(tokens(c))) >= CONFIRMED * len(t) for t in templates))]
+    examples = list(_examples(corpus, copies, random))
+    examples = [examples[i] for i in random.permutation(len(examples))]
+    known = [s.replace("{}", "") for s in STATEMENTS] + [*OTHER_STATEMENTS]
+    known += [s.replace("{}", n) for s in STATEMENTS for names in NAMES.values() for n in names]
+    known += [n for notices in NOTICES.values() for n in notices]
+    vocabulary = {g: i for i, g in enumerate(sorted({g for text in known for g in ngrams(tokens(text))}))}
+    classes = ["", *NAMES]
+    rows = np.zeros((len(examples), len(vocabulary) + 1), np.float32)
     rows[:, -1] = 1
-    for row, (words, _) in zip(rows, examples):
+    truth = np.zeros((len(examples), len(classes)), np.float32)
+    for row, wanted, (words, stated) in zip(rows, truth, examples):
         row[[vocabulary[g] for g in ngrams(words) if g in vocabulary]] = 1
-    truth = np.eye(len(families))[[n for _, n in examples]]
+        wanted[[classes.index(c) for c in stated]] = 1
     learn = len(examples) * 4 // 5
+    weights = np.zeros((rows.shape[1], len(classes)), np.float32)
+    pace = np.full_like(weights, 1e-6)  # Adagrad: rare n-grams learn as fast as frequent ones
+    # Families are told apart among licence statements only.
+    counts = np.column_stack([np.ones(len(truth), np.float32), *[truth[:, 0]] * len(NAMES)])
     for _ in range(steps):
-        error = _softmax(rows[:learn] @ model.weights) - truth[:learn]
-        model.weights -= 1.0 * (rows[:learn].T @ error / learn + 1e-5 * model.weights)
-    left_out = _softmax(rows[learn:] @ model.weights)
-    alarms = left_out[truth[learn:, 0] == 1, 1:].max(axis=1, initial=0.0)
-    model.accepted = max(0.5, float(np.quantile(alarms, 1 - FALSE_ALARMS))) if len(alarms) else 0.5
-    return model
+        error = counts[:learn] * (_sigmoid(rows[:learn] @ weights) - truth[:learn])
+        slope = rows[:learn].T @ error / learn + 1e-5 * weights
+        pace += slope**2
+        weights -= 0.3 * slope / np.sqrt(pace)
+    left_out = _sigmoid(rows[learn:] @ weights)
+    others = (counts[learn:] == 1) & (truth[learn:] == 0)
+    levels = [np.quantile(left_out[others[:, k], k], 1 - FALSE_ALARMS) for k in range(len(classes))]
+    return LicenseModel(list(NAMES), vocabulary, weights, np.maximum(0.5, levels))
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> LicenseModel:
-    """Train with about ``sample`` paragraphs of the corpus, drawn by a hash of their documents' keys.
+    """Train with about ``sample`` lines of the corpus, drawn by a hash of their documents' keys.
 
-    One paragraph is taken from each drawn document. Null texts are left out;
-    an empty table trains on the notices alone.
+    One line is taken from each drawn document. Null texts are left out;
+    an empty table trains on the statements alone.
     """
     rows = docs.filter(F.col(text).isNotNull())
     share = min(1.0, sample / max(1, rows.count()))
@@ -274,7 +296,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int
 
 
 def scan(docs: DataFrame, model: LicenseModel, text: str = "text", out: str = "licenses") -> DataFrame:
-    """Add ``out``: the licence notices of each whole text as an array of ``family, start, end, score``.
+    """Add ``out``: the licence statements of each whole text as an array of ``family, start, end, score``.
 
     Null and empty texts have none. Repeated rows, null keys, other columns
     and empty tables pass through.
