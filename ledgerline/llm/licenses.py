@@ -6,8 +6,8 @@ n-grams says whether a sentence licenses something and under which families.
 It is trained on ways to state a licence, filled with the names of known and of
 made-up licences, against sentences of the corpus, some with a licence's name in
 them. The levels from which it is believed are calibrated on examples left out
-of training. A family counts only if one of its templates confirms it; a licence
-statement without a confirmed family is reported as unknown.
+of training. Templates confirm what it says: a family by its names and notices,
+and a licence of no listed family, reported as unknown, by the words around its name.
 """
 
 from __future__ import annotations
@@ -143,6 +143,10 @@ class LicenseModel:
     def __post_init__(self):
         self.names = {f: [ngrams(tokens(n)) for n in names] for f, names in NAMES.items()}
         self.notices = {f: [ngrams(tokens(n)) for n in notices] for f, notices in NOTICES.items()}
+        # What a statement says around the name, for licences of no listed name.
+        around = [set().union(*(ngrams(tokens(part)) for part in s.split("{}"))) for s in STATEMENTS]
+        self.names[UNKNOWN] = [ngrams(["licensed"])]
+        self.notices[UNKNOWN] = [*around, *(ngrams(tokens(s)) for s in OTHER_STATEMENTS)]
 
     def probabilities(self, held: set[tuple[str, ...]]) -> np.ndarray:
         """Of each class, for a sentence with these n-grams."""
@@ -166,7 +170,7 @@ class LicenseModel:
             for family, score, b in zip(self.families, scores[1:], believed[1:])
             if b and self.confirmed(family, held)
         ]
-        return found or [(UNKNOWN, float(scores[0]))]
+        return found or ([(UNKNOWN, float(scores[0]))] if self.confirmed(UNKNOWN, held) else [])
 
     def find(self, text: str | None) -> list[dict]:
         """Licence statements of a whole text, with code point offsets of the lines they stand on."""
@@ -230,6 +234,9 @@ def _examples(corpus: list[str], copies: int, random: np.random.Generator) -> It
                 yield [*around, *tokens(name), *around[::-1]], ()
                 mixed = [common[i] for i in random.integers(len(common), size=random.integers(12))]
                 yield [*mixed[::2], *tokens(name), *mixed[1::2]], ()
+                # Nor does a piece of a statement without its telling words.
+                piece = [w for w in tokens(STATEMENTS[random.integers(len(STATEMENTS))]) if w not in STRONG]
+                yield [*around[:9], *piece[random.integers(3) :][:5], *around[9:]], ()
         for _ in range(copies):
             other = families[random.integers(len(families))]
             yield stated(names[0], NAMES[other][0]), ("", family, other)
