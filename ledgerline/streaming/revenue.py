@@ -13,7 +13,7 @@ whatever order and batch size it arrives.
 * Each micro-batch writes the sums of its new rows to a folder of its own, so
   a batch costs what it brings, a replayed batch replaces the same folder, and
   a restart resumes from the checkpoint without loss or double counting.
-* The result adds up those sums. Lines are summed per order and meet the
+* After each run the result table is written anew from those sums. Lines are summed per order and meet the
   orders only then, so a line that arrives before its order counts as soon as
   the order is there.
 """
@@ -111,19 +111,37 @@ def stream_sums(rows: DataFrame, key: str, sums: Callable[[DataFrame], DataFrame
     return spark.read.schema(schema).parquet(f"{target}/sums")
 
 
+def written_result(result: DataFrame, target: str) -> DataFrame:
+    """``result`` as the new result table of the stream at ``target``; readers see the old one until it is complete."""
+    spark, root = result.sparkSession, f"{target}/result"
+    folder = storage.next_edition(spark, root)
+    storage.replacing(result).parquet(folder)
+    storage.publish_edition(spark, root)
+    return stream_result(spark, target)
+
+
+def stream_result(spark: SparkSession, target: str) -> DataFrame:
+    """The result table of the stream at ``target``, as of its last run."""
+    folder = storage.published(spark, f"{target}/result")
+    if folder is None:
+        raise FileNotFoundError(f"no stream has finished a run at {target}")
+    return spark.read.parquet(folder)
+
+
 def streaming_daily_revenue(
     star: Star, root: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the lines table below ``root`` into net revenue per order day and country."""
+    """Stream the lines table below ``root`` into a table of net revenue per order day and country."""
     lines = table_stream(star.spark, root, "fact_order_line_items", max_files_per_trigger)
-    return conform(daily_revenue(stream_sums(lines, "line_item_id", order_sums, target), star), DAILY_REVENUE)
+    result = daily_revenue(stream_sums(lines, "line_item_id", order_sums, target), star)
+    return written_result(conform(result, DAILY_REVENUE), target)
 
 
 def streaming_returns_by_month(
     star: Star, root: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the returns table below ``root`` into returns per month and reason."""
+    """Stream the returns table below ``root`` into a table of returns per month and reason."""
     returns = table_stream(star.spark, root, "fact_returns", max_files_per_trigger)
     sums = stream_sums(returns, "return_id", month_sums, target)
     totals = [F.sum(c).alias(c) for c in ("return_count", "units_returned", "return_value")]
-    return conform(sums.groupBy("month", "reason").agg(*totals), RETURNS_BY_MONTH)
+    return written_result(conform(sums.groupBy("month", "reason").agg(*totals), RETURNS_BY_MONTH), target)

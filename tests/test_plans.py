@@ -13,7 +13,7 @@ from ledgerline import jobs
 WRITING = {
     "publish_reporting_views", "validate_star_schema", "quarantine_invalid_rows", "load_star_schema",
     "write_star_tables", "cap_customer_lines", "derive_full_returns", "streaming_daily_revenue",
-    "streaming_returns_by_month", "customer_churn_model",
+    "streaming_returns_by_month", "customer_churn_model", "refresh_report_tables",
 }
 REPORTS = sorted(
     name for name, fn in vars(jobs).items()

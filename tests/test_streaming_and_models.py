@@ -53,8 +53,8 @@ def test_daily_revenue_stream_survives_batches_and_restart(spark, root):
     _write_part(shuffled, folder, table, 3)
     _write_part(shuffled, folder, table, 0)
     star = read_star(spark, folder)
-    result = revenue.streaming_daily_revenue(star, folder, target, max_files_per_trigger=1)
-    assert_matches_sql(result, folder, sql_for("streaming_daily_revenue"))
+    revenue.streaming_daily_revenue(star, folder, target, max_files_per_trigger=1)
+    assert_matches_sql(revenue.stream_result(spark, target), folder, sql_for("streaming_daily_revenue"))
 
 
 def test_returns_stream_counts_resent_returns_once(spark, root):
