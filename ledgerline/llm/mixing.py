@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import WORD, cut
+from ledgerline.llm.texts import WORD, cut, uniform
 
 #: Ranges of ranks counted at a time; a power of two keeps their bounds exact.
 RANGES = 4096
@@ -60,7 +60,7 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], share: float, most
 
 def _rank(key: Column, seed: int, chance: Column) -> Column:
     """Pareto rank of a document, mapped from (0, inf) into (0, 1); null when it has no chance."""
-    u = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) + 0.5) / float(1 << 53)
+    u = uniform(F.xxhash64(key, F.lit(seed)))
     odds = (u / (1 - u)) / (chance / (1 - chance))
     return F.when(chance > 0, odds / (1 + odds))
 

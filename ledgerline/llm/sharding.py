@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.texts import uniform
 from ledgerline.operators.dense_keys import dense_number
 
 
@@ -19,7 +20,7 @@ def rendezvous(key: Column, weights: Sequence[float]) -> Column:
     """Index of the shard that wins ``key``; a null key is a key of its own."""
     scores = []
     for shard, weight in enumerate(weights):
-        u = (F.pmod(F.xxhash64(key, F.lit(shard)), F.lit(1 << 53)) + 0.5) / float(1 << 53)
+        u = uniform(F.xxhash64(key, F.lit(shard)))
         scores.append(F.struct((F.lit(float(weight)) / -F.log(u)).alias("score"), F.lit(shard).alias("shard")))
     return F.array_max(F.array(*scores))["shard"] if len(scores) > 1 else F.lit(0)
 

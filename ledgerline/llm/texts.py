@@ -76,6 +76,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def uniform(number: Column) -> Column:
+    """A hash as a number between 0 and 1, never one of them."""
+    # The largest value would round up to 1.
+    return F.least((F.pmod(number, F.lit(1 << 53)) + 0.5) / float(1 << 53), F.lit(1 - 2.0**-53))
+
+
 def total(values: Column) -> Column:
     """Sum of an array of longs (0 when empty)."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import sharding
+from ledgerline.llm.texts import uniform
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,9 @@ def test_shards_are_written_to_their_folders(spark, tmp_path, placed):
     assert back.count() == 100
     assert sharding.assign_shards(back, [1.0, 1.0], out="again").filter("shard != again").isEmpty()
     assert sharding.number_slots(sharding.assign_shards(docs.limit(0), [1.0, 1.0])).count() == 0
+
+
+def test_every_hash_gives_a_number_between_0_and_1(spark):
+    ends = [0, 1, (1 << 53) - 1, (1 << 63) - 1, -1, -(1 << 63)]
+    rows = spark.createDataFrame([(n,) for n in ends], "n long").select(uniform(F.col("n")).alias("u")).collect()
+    assert all(0 < r.u < 1 for r in rows)
