@@ -106,7 +106,7 @@ def products_by_keyword(star: Star, keywords: Sequence[str] = ("Pro", "Plus", "M
     name = F.lower(F.trim(F.col("product_name")))
     hit = F.lit(False)
     for kw in keywords:
-        hit = hit | name.contains(kw.strip().lower())
+        hit = hit | name.contains(kw.lower())
     return conform(star.products.filter(hit), "product_id bigint, product_name string")
 
 
