@@ -18,9 +18,11 @@ from ledgerline.plans import (
     analytics,
     approx,
     baskets,
+    bridge,
     controls,
     corrected,
     coverage,
+    cube,
     hierarchy,
     kpis,
     loading,
@@ -199,3 +201,7 @@ audit_returns = on_star(controls.audit_returns)
 duplicate_customer_accounts = on_star(controls.duplicate_customer_accounts)
 products_bought_together = on_star(baskets.products_bought_together)
 recommend_products = on_star(baskets.recommend_products)
+
+# Sales by every combination of dimensions, and the change between years.
+sales_cube = on_star(cube.sales_cube)
+revenue_bridge = on_star(bridge.revenue_bridge)
