@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, exact_dedup, language_id, simhash
 from ledgerline.llm.jobs import tokenizer_file
-from ledgerline.llm.mixing import Mix
+from ledgerline.llm.mixing import Mix, prose
 from ledgerline.llm.texts import cut, documents
 from ledgerline.sources.storage import work_root
 
@@ -45,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources weigh 3, 1, 2 in turn."""
-    return Mix(weights=(3, 1, 2), share=1.5, most=2.0).apply(docs)
+    """Repeat or leave out documents so that sources weigh 3, 1, 2 in turn; prose is drawn more often."""
+    return Mix(weights=(3, 1, 2), share=1.5, most=2.0, preference=prose(F.col("text"))).apply(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,8 +72,11 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words taken from each document when sources weigh 3, 1, 2 in turn and share 150% of all words."""
-    mix = mixing.Mix(weights=(3, 1, 2), share=1.5, most=2.0)
+    """Words taken from each document when sources weigh 3, 1, 2 in turn and share 150% of all words.
+
+    Of documents that are not all taken alike, prose is drawn more often.
+    """
+    mix = mixing.Mix(weights=(3, 1, 2), share=1.5, most=2.0, preference=mixing.prose(F.col("text")))
     sizes = mix.sizes(documents(spark, folder))
     return mix.copies(sizes, mix.plan(sizes)).select(
         "doc_id",
