@@ -102,7 +102,7 @@ def test_plans_stay_in_the_jvm_and_never_pair_large_inputs(star, report):
     plan = report(star)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan or "BuildRight" in plan
+    assert all("BuildRight" in node for node in plan.split("\n") if "BroadcastNestedLoopJoin" in node)
 
 
 def test_lines_are_shuffled_once_for_the_sales_summary(star):
