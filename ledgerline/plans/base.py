@@ -173,7 +173,7 @@ def sold_and_returned(star: Star, *keys: str) -> DataFrame:
     lines = star.raw("fact_order_line_items").select("line_item_id", "quantity", *keys)
     pairs = F.coalesce(F.col("n_returns"), F.lit(1))
     return (
-        lines.repartition("line_item_id")
+        star.spread(lines, "line_item_id")
         .distinct()
         .join(returned_per_line(star), "line_item_id", "left")
         .groupBy(*keys)

@@ -105,7 +105,8 @@ def _scoped_lines_with_returns(star: Star) -> DataFrame:
     """Lines in the base sales scope with their own returned units (NULL when none)."""
     lines = star.line_keys.join(returned_per_line(star), "line_item_id", "left")
     attrs = enriched_orders(star).select("order_id", "customer_id", "country")
-    return with_product(lines, star, category_cols=("category_name",)).join(attrs, "order_id")
+    placed = with_product(lines, star, category_cols=("category_name",))
+    return star.spread(placed, "order_id").join(attrs, "order_id")
 
 
 def customer_returns_corrected(star: Star) -> DataFrame:

@@ -128,7 +128,7 @@ def vw_base_returns(star: Star) -> DataFrame:
         "line_item_id", "order_id", "product_id", F.col("quantity").alias("sold_quantity")
     )
     rets = star.returns.withColumnRenamed("quantity", "returned_quantity")
-    return conform(rets.join(lines, "line_item_id").distinct(), BASE_RETURNS)
+    return conform(rets.join(star.spread(lines, "line_item_id"), "line_item_id").distinct(), BASE_RETURNS)
 
 
 # ------------------------------------------------------------- summary tier

@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sources import storage
 from ledgerline.sources.schema import SCHEMAS, TABLES
 
+#: Order lines that one task sorts or de-duplicates (some 300 MB), and the partitions below which
+#: adaptive execution is left to choose their number.
+TASK_ROWS = 250_000
+FEW_PARTS = 8
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` below ``root`` (one Parquet file or folder per table)."""
@@ -47,6 +52,7 @@ class Star:
         self._loaded: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
         self._store: str | None = None
+        self._n_lines: int | None = None
 
     def _table(self, name: str) -> DataFrame:
         if name in self._given:
@@ -74,19 +80,31 @@ class Star:
         """A table exactly as read, repeated rows included."""
         return self._table(name)
 
+    def spread(self, df: DataFrame, key: str) -> DataFrame:
+        """``df``, with about as many rows as there are lines, hash-partitioned on ``key``.
+
+        The number of partitions follows the number of lines, so what a task
+        holds does not grow with the tables. Adaptive execution alone would
+        merge partitions until there is one per core.
+        """
+        if self._n_lines is None:
+            self._n_lines = self.raw("fact_order_line_items").count()
+        parts = -(-self._n_lines // TASK_ROWS)
+        return df.repartition(parts, key) if parts > FEW_PARTS else df.repartition(key)
+
     def distinct(self, name: str, partition_key: str | None = None) -> DataFrame:
         """A table with repeated identical rows kept once.
 
         With ``partition_key`` the rows are hash-partitioned on that column
-        first. Copies share every column, so they meet in one partition and
-        the de-duplication needs no second shuffle; a later join or aggregate
-        on the same key reuses the partitioning too.
+        first (see :meth:`spread`). Copies share every column, so they meet in
+        one partition and the de-duplication needs no second shuffle; a later
+        join or aggregate on the same key reuses the partitioning too.
         """
         cache_key = f"{name}/{partition_key}"
         if cache_key not in self._cache:
             df = self._table(name)
             if partition_key is not None:
-                df = df.repartition(partition_key)
+                df = self.spread(df, partition_key)
             self._cache[cache_key] = df.distinct()
         return self._cache[cache_key]
 
@@ -164,12 +182,8 @@ class Star:
         """
         key = "fact_order_line_items/keys"
         if key not in self._cache:
-            self._cache[key] = (
-                self._table("fact_order_line_items")
-                .select("line_item_id", "order_id", "product_id", "quantity")
-                .repartition("line_item_id")
-                .distinct()
-            )
+            lines = self._table("fact_order_line_items").select("line_item_id", "order_id", "product_id", "quantity")
+            self._cache[key] = self.spread(lines, "line_item_id").distinct()
         return self._cache[key]
 
 
