@@ -79,3 +79,15 @@ def test_views_stay_readable_when_publishing_fails(spark, root, monkeypatch):
             views.publish_reporting_views(star, target)
     assert {name: spark.table(name).count() for name in counts} == counts
     assert storage.published(spark, target).endswith("odd")
+
+
+def test_published_summaries_read_the_stored_sales(spark, folder):
+    """Once the base sales view is written, sums over lines neither read nor join the raw tables again."""
+    star = read_star(spark, folder)
+    stored = star.storing(tempfile.mkdtemp(prefix="run-"))
+    views.vw_base_sales(stored)
+    category = views.vw_summary_sales_category.__wrapped__(stored)
+    assert {os.path.basename(os.path.dirname(f)) for f in category.inputFiles()} == {"vw_base_sales"}
+    assert star.stored("vw_base_sales") is None
+    assert_same_rows(category, views.vw_summary_sales_category(star))
+    assert_same_rows(views.vw_summary_product(stored), views.vw_summary_product(star))
