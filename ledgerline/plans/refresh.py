@@ -38,9 +38,9 @@ def clean_star(star: Star, folder: str) -> Star:
     """``star`` with the invalid rows of its facts left out; clean rows are written below ``folder`` once."""
     frames = {name: star.raw(name) for name in TABLES if name not in FACTS}
     for name in FACTS:
-        storage.replacing(clean_rows(star, name)).parquet(f"{folder}/{name}")
+        storage.replacing(clean_rows(star, name)).option("compression", "zstd").parquet(f"{folder}/{name}")
         frames[name] = star.spark.read.schema(star.raw(name).schema).parquet(f"{folder}/{name}")
-    return Star(star.spark, frames)
+    return Star(star.spark, frames, repeats=False)
 
 
 def control_totals(reports: dict[str, DataFrame]) -> DataFrame:

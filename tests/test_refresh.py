@@ -81,6 +81,20 @@ def test_views_stay_readable_when_publishing_fails(spark, root, monkeypatch):
     assert storage.published(spark, target).endswith("odd")
 
 
+def test_stored_reports_add_up_one_table_of_sales(spark, folder):
+    """Lines and orders are joined once for all reports, and the reports are those of the raw tables."""
+    star = read_star(spark, folder)
+    stored = star.storing(tempfile.mkdtemp(prefix="run-"))
+    for name in (
+        "vw_summary_sales", "vw_summary_sales_category", "vw_summary_customer", "vw_summary_customer_returns",
+        "vw_summary_product", "vw_summary_product_returns", "vw_summary_returns", "vw_summary_rep_period",
+    ):
+        report = views.VIEWS[name].__wrapped__(stored)
+        read = {os.path.basename(f) for f in report.inputFiles()}
+        assert not read & {"fact_order_line_items.parquet", "fact_sales_orders.parquet"}, name
+        assert_same_rows(report, views.VIEWS[name](star))
+
+
 def test_published_summaries_read_the_stored_sales(spark, folder):
     """Once the base sales view is written, sums over lines neither read nor join the raw tables again."""
     star = read_star(spark, folder)
