@@ -160,10 +160,16 @@ def rep_day_sales(star: Star) -> DataFrame:
 
 
 def returned_per_line(star: Star) -> DataFrame:
-    """Per line_item_id with returns: n_returns and returned units of its distinct returns."""
-    return star.returns.groupBy("line_item_id").agg(
+    """Per line_item_id with returns: n_returns and returned units of its distinct returns.
+
+    To be joined to lines that are partitioned by line_item_id as well. The
+    hint makes that a hash join at any size: each task looks up its own few
+    returns, and neither side is sorted or broadcast.
+    """
+    per_line = star.returns.groupBy("line_item_id").agg(
         F.count(F.lit(1)).alias("n_returns"), F.sum("quantity").alias("returned")
     )
+    return per_line.hint("shuffle_hash")
 
 
 def sold_and_returned(star: Star, *keys: str) -> DataFrame:

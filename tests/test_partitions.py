@@ -22,3 +22,11 @@ def test_partitions_grow_with_the_lines(spark, monkeypatch):
         assert re.search(rf"hashpartitioning\({key}#\d+L?, 25\)", plan), plan
     assert star.lines.count() == 200
     assert [(r.sold, r.returned) for r in sold_and_returned(star, "product_id").collect()] == [(200, 0)]
+
+
+def test_returns_meet_their_lines_in_a_hash_join_at_any_size(spark):
+    # A broadcast over small tables and a sort over large ones would make a task's memory grow with the tables.
+    star = make_star(spark, **basic_dims())
+    plan = sold_and_returned(star, "product_id")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Join\b", plan) == ["ShuffledHashJoin"], plan
+    assert "Sort " not in plan, plan
