@@ -21,6 +21,7 @@ from ledgerline.plans.base import (
     rep_day_sales,
     returned_per_line,
     sold_and_returned,
+    with_customer,
     with_product,
 )
 from ledgerline.plans.kpis import line_margin_pct
@@ -101,21 +102,33 @@ def weak_categories_corrected(
     return conform(out, "category_id bigint, avg_margin double, return_rate double")
 
 
+def _lines_with_returns(star: Star) -> DataFrame:
+    """Lines whose product and category exist, with their own returned units (NULL when none), by order_id."""
+    lines = star.line_keys.join(returned_per_line(star), "line_item_id", "left")
+    return star.spread(with_product(lines, star, category_cols=("category_name",)), "order_id")
+
+
 def _scoped_lines_with_returns(star: Star) -> DataFrame:
     """Lines in the base sales scope with their own returned units (NULL when none)."""
-    lines = star.line_keys.join(returned_per_line(star), "line_item_id", "left")
     attrs = enriched_orders(star).select("order_id", "customer_id", "country")
-    placed = with_product(lines, star, category_cols=("category_name",))
-    return star.spread(placed, "order_id").join(attrs, "order_id")
+    return _lines_with_returns(star).join(attrs, "order_id")
 
 
 def customer_returns_corrected(star: Star) -> DataFrame:
-    """Units sold and returned per customer, each return matched to its own line."""
-    out = (
-        _scoped_lines_with_returns(star)
+    """Units sold and returned per customer, each return matched to its own line.
+
+    Customers are met by their sums, so orders are not shuffled on customer_id.
+    """
+    reps = star.reps.select("sales_rep_id")
+    orders = star.orders.select("order_id", "customer_id", "sales_rep_id").join(reps, "sales_rep_id", "left_semi")
+    units = (
+        _lines_with_returns(star)
+        .join(orders, "order_id")
         .groupBy("customer_id")
         .agg(F.sum("quantity").alias("total_units_sold"), F.sum("returned").alias("total_units_returned"))
-        .withColumn("return_rate_pct", percent(F.col("total_units_returned"), F.col("total_units_sold")))
+    )
+    out = with_customer(units, star).withColumn(
+        "return_rate_pct", percent(F.col("total_units_returned"), F.col("total_units_sold"))
     )
     return conform(
         out,

@@ -72,7 +72,9 @@ def test_detector_sees_broadcasts(spark, root):
     [(n, "product_id") for n in (
         "vw_summary_product", "vw_summary_product_returns", "gross_margin_pct_by_category", "product_return_rate",
         "weak_categories", "category_tree_rollup",
-    )] + [("order_frequency", "customer_id"), ("frequent_low_value_customers", "customer_id")],
+    )] + [(n, "customer_id") for n in (
+        "order_frequency", "frequent_low_value_customers", "customer_returns_corrected",
+    )],
 )
 def test_facts_are_summed_before_they_are_shuffled_on_a_hot_key(spark, root, name, key):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
