@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from ledgerline.plans.base import sold_and_returned
+from ledgerline.plans.corrected import product_returns_corrected
 from ledgerline.sources import star as stars
 
 from tests.fixtures import M, basic_dims, make_star
@@ -30,3 +31,5 @@ def test_returns_meet_their_lines_in_a_hash_join_at_any_size(spark):
     plan = sold_and_returned(star, "product_id")._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"\w+Join\b", plan) == ["ShuffledHashJoin"], plan
     assert "Sort " not in plan, plan
+    plan = product_returns_corrected(star)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[line_item_id#\d+L?\], \[line_item_id#\d+L?\], LeftOuter, BuildRight", plan), plan
